@@ -1,0 +1,17 @@
+"""The three reports against their reference SQL."""
+
+from conftest import assert_matches_sql, data_dir
+
+from farebox.plans import report_jobs
+
+
+def test_monthly_summary(spark):
+    assert_matches_sql(report_jobs.monthly_summary(spark, data_dir()), report_jobs.MONTHLY_SUMMARY_SQL)
+
+
+def test_borough_report(spark):
+    assert_matches_sql(report_jobs.borough_report(spark, data_dir()), report_jobs.BOROUGH_REPORT_SQL)
+
+
+def test_airport_report(spark):
+    assert_matches_sql(report_jobs.airport_report(spark, data_dir()), report_jobs.AIRPORT_REPORT_SQL)
