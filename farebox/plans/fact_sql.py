@@ -10,17 +10,17 @@ DuckDB and compare with the Spark results; the library never executes them.
 from __future__ import annotations
 
 # Year and month of a row's file, from the `_tripdata_YYYY-MM` part of its name.
-_FILE_YEAR = r"CAST(regexp_extract(source_file, '_tripdata_(\d{4})-(\d{2})', 1) AS INTEGER)"
-_FILE_MONTH = r"CAST(regexp_extract(source_file, '_tripdata_(\d{4})-(\d{2})', 2) AS INTEGER)"
-_SERVICE = r"regexp_extract(source_file, '([^/]+)_tripdata[^/]*$', 1)"
-_IN_WINDOW = (
+FILE_YEAR_SQL = r"CAST(regexp_extract(source_file, '_tripdata_(\d{4})-(\d{2})', 1) AS INTEGER)"
+FILE_MONTH_SQL = r"CAST(regexp_extract(source_file, '_tripdata_(\d{4})-(\d{2})', 2) AS INTEGER)"
+SERVICE_SQL = r"regexp_extract(source_file, '([^/]+)_tripdata[^/]*$', 1)"
+IN_WINDOW_SQL = (
     "{ts} >= make_timestamp({y}, {m}, 1, 0, 0, 0) "
     "AND {ts} < make_timestamp({y}, {m}, 1, 0, 0, 0) + INTERVAL 1 MONTH"
 )
 
 
-def _window(ts: str) -> str:
-    return _IN_WINDOW.format(ts=ts, y=_FILE_YEAR, m=_FILE_MONTH)
+def in_window_sql(ts: str) -> str:
+    return IN_WINDOW_SQL.format(ts=ts, y=FILE_YEAR_SQL, m=FILE_MONTH_SQL)
 
 
 # Silver yellow rows of every file month: in-window, renamed, tagged.
@@ -30,10 +30,10 @@ SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_datetime,
        store_and_fwd_flag, PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
        payment_type, fare_amount, extra AS surcharge_amount, mta_tax,
        tip_amount AS creditcard_tip_amount, tolls_amount, improvement_surcharge, total_amount,
-       congestion_surcharge, Airport_fee, {_SERVICE} AS taxi_type,
-       {_FILE_YEAR} AS year, {_FILE_MONTH} AS month
+       congestion_surcharge, Airport_fee, {SERVICE_SQL} AS taxi_type,
+       {FILE_YEAR_SQL} AS year, {FILE_MONTH_SQL} AS month
 FROM yellow_trips
-WHERE {_window('tpep_pickup_datetime')}
+WHERE {in_window_sql('tpep_pickup_datetime')}
 """
 
 # Silver green rows of every file month.
@@ -44,9 +44,9 @@ SELECT VendorID AS vendor_id, lpep_pickup_datetime AS pickup_datetime,
        trip_distance, fare_amount, extra AS surcharge_amount, mta_tax,
        tip_amount AS creditcard_tip_amount, tolls_amount, CAST(ehail_fee AS DOUBLE) AS ehail_fee,
        improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge,
-       {_SERVICE} AS taxi_type, {_FILE_YEAR} AS year, {_FILE_MONTH} AS month
+       {SERVICE_SQL} AS taxi_type, {FILE_YEAR_SQL} AS year, {FILE_MONTH_SQL} AS month
 FROM green_trips
-WHERE {_window('lpep_pickup_datetime')}
+WHERE {in_window_sql('lpep_pickup_datetime')}
 """
 
 _STAGED_HEAD = """

@@ -53,3 +53,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+def total_file_bytes(spark: SparkSession, files) -> int:
+    """Summed on-disk size of the given files."""
+    total = 0
+    for f in files:
+        fs, hpath = _fs_path(spark, f)
+        total += int(fs.getFileStatus(hpath).getLen())
+    return total

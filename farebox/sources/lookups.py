@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.session import total_file_bytes
+
 PAYMENT_SCHEMA = T.StructType([
     T.StructField("payment_type", T.LongType()),
     T.StructField("description", T.StringType()),
@@ -22,7 +24,9 @@ ZONE_SCHEMA = T.StructType([
     T.StructField("service_zone", T.StringType()),
 ])
 
-# Largest lookup we let Spark copy to every executor.
+# Largest lookup we let Spark copy to every executor: on-disk bytes of its
+# files, or rows when it has no files.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
@@ -52,13 +56,21 @@ def dim_zone(zones: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT,
+                      max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is provably small.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even if
-    a "lookup" turns out to be large; a large side is left to Spark's own
-    join selection (sort-merge or shuffled hash).
+    A file-backed lookup is measured by the on-disk size of its input files
+    (a listing, no Spark job). A frame without files is measured by reading
+    at most ``max_rows + 1`` rows. A side over the bound is left to Spark's
+    own join selection (sort-merge or shuffled hash), so a "lookup" that
+    grows never gets copied to every executor by this hint.
     """
+    files = df.inputFiles()
+    if files:
+        if total_file_bytes(df.sparkSession, files) <= max_bytes:
+            return F.broadcast(df)
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
