@@ -67,8 +67,10 @@ def union_services(*aligned: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), aligned)
 
 
-def staged_union(silvers: dict[str, DataFrame], specs: dict[str, ServiceSpec]) -> DataFrame:
-    """Stage, align and union several services' silver rows."""
-    parts = [align_service_schema(stage_service(silvers[n], specs[n]), specs[n])
+def staged_union(silvers: dict[str, DataFrame], specs: dict[str, ServiceSpec],
+                 carry=()) -> DataFrame:
+    """Stage, align and union several services' silver rows, carrying the
+    named extra columns along."""
+    parts = [align_service_schema(stage_service(silvers[n], specs[n], carry), specs[n], carry)
              for n in silvers]
     return union_services(*parts)

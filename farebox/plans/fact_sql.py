@@ -9,6 +9,8 @@ DuckDB and compare with the Spark results; the library never executes them.
 
 from __future__ import annotations
 
+import re
+
 # Year and month of a row's file, from the `_tripdata_YYYY-MM` part of its name.
 FILE_YEAR_SQL = r"CAST(regexp_extract(source_file, '_tripdata_(\d{4})-(\d{2})', 1) AS INTEGER)"
 FILE_MONTH_SQL = r"CAST(regexp_extract(source_file, '_tripdata_(\d{4})-(\d{2})', 2) AS INTEGER)"
@@ -152,18 +154,41 @@ LEFT JOIN taxi_zones pz ON u.pickup_location_id = pz.locationid
 LEFT JOIN taxi_zones dz ON u.dropoff_location_id = dz.locationid
 """
 
+def trip_fact_ctes(yellow: str | None = "yellow_trips", green: str | None = "green_trips",
+                   prefix: str = "", lead: str = "WITH") -> str:
+    """The fact's stages as CTEs over the given raw table expressions.
+
+    CTE names get ``prefix`` so two chains (say the stored fact and a
+    redelivered batch) can live in one query; a service given as None is
+    left out of the union.
+    """
+    names = ["yellow_silver", "green_silver", "yellow_staged", "green_staged", "union_rows",
+             "labelled", "deduped", "unified", "fact"]
+
+    def ren(sql: str) -> str:
+        for n in names:
+            sql = re.sub(rf"\b{n}\b", prefix + n, sql)
+        return sql
+
+    parts = []
+    if yellow:
+        parts += [f"{prefix}yellow_silver AS ({YELLOW_SILVER_SQL.replace('FROM yellow_trips', f'FROM {yellow}')})",
+                  f"{prefix}yellow_staged AS ({ren(YELLOW_STAGED_SQL)})"]
+    if green:
+        parts += [f"{prefix}green_silver AS ({GREEN_SILVER_SQL.replace('FROM green_trips', f'FROM {green}')})",
+                  f"{prefix}green_staged AS ({ren(GREEN_STAGED_SQL)})"]
+    halves = UNION_ROWS_SQL.split("UNION ALL")
+    union = " UNION ALL ".join(h for h, keep in zip(halves, (green, yellow)) if keep)
+    parts += [f"{prefix}union_rows AS ({ren(union)})",
+              f"{prefix}labelled AS ({ren(LABELLED_SQL)})",
+              f"{prefix}deduped AS ({ren(DEDUPED_SQL)})",
+              f"{prefix}unified AS ({ren(UNIFIED_SQL)})",
+              f"{prefix}fact AS ({ren(FACT_SQL)})"]
+    return f"{lead}\n" + ",\n".join(parts) + "\n"
+
+
 # Every stage as a named CTE; append a final SELECT to use them.
-TRIP_FACT_CTES = f"""WITH
-yellow_silver AS ({YELLOW_SILVER_SQL}),
-green_silver AS ({GREEN_SILVER_SQL}),
-yellow_staged AS ({YELLOW_STAGED_SQL}),
-green_staged AS ({GREEN_STAGED_SQL}),
-union_rows AS ({UNION_ROWS_SQL}),
-labelled AS ({LABELLED_SQL}),
-deduped AS ({DEDUPED_SQL}),
-unified AS ({UNIFIED_SQL}),
-fact AS ({FACT_SQL})
-"""
+TRIP_FACT_CTES = trip_fact_ctes()
 
 # The stored fact's rows.
 TRIP_FACT_SQL = TRIP_FACT_CTES + "SELECT * FROM fact"

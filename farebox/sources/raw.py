@@ -53,6 +53,15 @@ def _lookup(df: DataFrame) -> dict[str, str]:
     return {c.lower(): c for c in df.columns}
 
 
+def raw_column(raw: DataFrame, candidates) -> str:
+    """The first column of ``raw`` whose lower-cased name is among ``candidates``."""
+    names = _lookup(raw)
+    for c in candidates:
+        if c in names:
+            return names[c]
+    raise ValueError(f"none of {candidates} among {raw.columns}")
+
+
 def resolve_time_columns(raw: DataFrame) -> DataFrame:
     """Replace the service-prefixed time columns by ``pickup_datetime`` and
     ``dropoff_datetime``: the ``lpep_*`` column where present, else ``tpep_*``,
