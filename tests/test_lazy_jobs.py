@@ -1,7 +1,7 @@
 """Every read-only job against the reference SQL stated beside it."""
 
 import pytest
-from conftest import assert_matches_sql, data_dir
+from helpers import assert_matches_sql, data_dir
 
 from farebox.plans import analytics_jobs as A
 from farebox.plans import quality_jobs as Q

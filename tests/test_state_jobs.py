@@ -2,7 +2,7 @@
 the guarantees about partitions they must not touch."""
 
 import pytest
-from conftest import assert_matches_sql, data_dir, duck_rows, rows_match
+from helpers import assert_matches_sql, data_dir, duck_rows, rows_match
 from pyspark.sql import functions as F
 
 from farebox.plans import ingest, refresh
