@@ -27,12 +27,23 @@ from farebox.functions.services import (
 SOURCE_FILE = "source_file"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    splits than that (a few large, unsplittable files); a large input,
+    already read in many splits, is returned unchanged, so this never adds a
+    shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw dataset with the schema its files carry, tagging each row with its file."""
     df = spark.read.parquet(path)
     if SOURCE_FILE not in df.columns:
         df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-    return df
+    return spread_small_input(df)
 
 
 def month_file_suffix(service: str, year: int, month: int) -> str:
