@@ -19,7 +19,8 @@ AIRPORT_REPORT_KEYS = ("pickup_month", "dropoff_zone")
 
 def exclude_disputed_voided(fact: DataFrame) -> DataFrame:
     """Drop disputed (4) and voided (6) trips; NULL and unlisted codes stay."""
-    return fact.where(~F.coalesce(F.col("payment_type").isin(*X.DISPUTED_OR_VOIDED), F.lit(False)))
+    code = F.col("payment_type")
+    return fact.where(code.isNull() | ~code.isin(*X.DISPUTED_OR_VOIDED))
 
 
 def filter_airport_trips(fact: DataFrame) -> DataFrame:
