@@ -73,7 +73,12 @@ def build_fact(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     union = silver_batch(spark, warehouse, services, months)
     if union is None:
         return 0
-    return tables.write_month_partition(fact_rows(union, landing), warehouse.fact, ("pickup_month",))
+    # The deduplication spreads every month over every shuffle partition; a
+    # rebalance on the month (which AQE sizes, splitting a heavy month into
+    # several tasks) writes a few well-sized files per month instead of one
+    # small file per (task, month).
+    rows = fact_rows(union, landing).hint("rebalance", "pickup_month")
+    return tables.write_month_partition(rows, warehouse.fact, ("pickup_month",))
 
 
 def update_fact_months(spark: SparkSession, landing: Landing, warehouse: Warehouse, months,
@@ -217,7 +222,8 @@ def backfill(spark: SparkSession, landing: Landing, warehouse: Warehouse, raw_pa
         before = before.where(F.col("taxi_type") == service)
         before, before_path = tables.stage(spark, before, "backfill-before")
         try:
-            result = tables.upsert(spark, warehouse.fact, batch, ["trip_id"], "pickup_month")
+            result = tables.upsert(spark, warehouse.fact, batch, ["trip_id"], "pickup_month",
+                                   stage_batch=False)
             tables.write_month_partition(
                 fact_changes(before, batch).withColumn("pickup_month", X.month_start("pickup_datetime")),
                 warehouse.change_log, ("pickup_month",))

@@ -3,9 +3,9 @@
 Tables are plain Parquet folders partitioned by a month column. Every write
 uses dynamic partition overwrite, so it replaces exactly the partitions its
 batch holds and nothing else; an empty batch therefore replaces nothing.
-Upserts read only the partitions the batch touches (partition pruning through
-a semi-join on the partition column), drop the rows the batch replaces and
-rewrite those partitions. A batch is staged once in the shared checkpoint
+Upserts read only the partitions the batch touches (a literal partition
+filter built from the batch's own partition values), drop the rows the batch
+replaces and rewrite those partitions. A batch is staged once in the shared checkpoint
 folder first, which cuts its lineage and lets every later step reuse it.
 """
 
@@ -68,7 +68,7 @@ def _key_match(left: DataFrame, right: DataFrame, keys, null_safe: bool):
 
 
 def upsert(spark: SparkSession, target_path: str, batch: DataFrame, keys, partition_col: str,
-           null_safe: bool = False, merge_schema: bool = True) -> dict:
+           null_safe: bool = False, merge_schema: bool = True, stage_batch: bool = True) -> dict:
     """Merge ``batch`` into the table at ``target_path``.
 
     Batch rows replace stored rows with equal keys, new keys are inserted and
@@ -76,21 +76,27 @@ def upsert(spark: SparkSession, target_path: str, batch: DataFrame, keys, partit
     must determine its partition (true for a trip id and its pickup month, and
     for report keys that include the month). ``null_safe`` matches NULL key
     parts to NULL. The first run creates the table. Only the partitions the
-    batch touches are read and rewritten. Returns row counts.
+    batch touches are read and rewritten. A batch that is already
+    materialized can skip staging (``stage_batch=False``). Returns row counts.
     """
-    staged, staged_path = stage(spark, batch, "upsert-batch")
+    if stage_batch:
+        staged, staged_path = stage(spark, batch, "upsert-batch")
+    else:
+        staged, staged_path = batch, None
     try:
         if not path_exists(spark, target_path):
             written = write_month_partition(staged, target_path, (partition_col,))
             return {"batch_rows": written, "kept_rows": 0}
         stored = read_table(spark, target_path, merge_schema)
-        touched = staged.select(partition_col).distinct()
-        in_touched = stored.join(F.broadcast(touched), partition_col, "left_semi")
+        # The batch's distinct partition values (one per touched month, read
+        # from the staged copy) become a literal partition filter, so only
+        # those partitions of the stored table are listed and read.
+        touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
+        in_touched = stored.where(F.col(partition_col).isin(*touched))
         batch_keys = staged.select(*keys)
         if null_safe:
-            bk = batch_keys.alias("b")
-            kept = in_touched.alias("s").join(
-                bk, _key_match(in_touched.alias("s"), bk, keys, True), "left_anti")
+            s_side, b_side = in_touched.alias("s"), batch_keys.alias("b")
+            kept = s_side.join(b_side, _key_match(s_side, b_side, keys, True), "left_anti")
         else:
             kept = in_touched.join(batch_keys, list(keys), "left_anti")
         obs = Observation("kept")
@@ -100,7 +106,8 @@ def upsert(spark: SparkSession, target_path: str, batch: DataFrame, keys, partit
         kept_rows = int(obs.get["rows"])
         return {"batch_rows": written - kept_rows, "kept_rows": kept_rows}
     finally:
-        remove_own_folder(spark, staged_path)
+        if staged_path is not None:
+            remove_own_folder(spark, staged_path)
 
 
 def replace_partitions(batch: DataFrame, path: str, partition_col: str) -> int:

@@ -4,6 +4,7 @@ prune partitions, and nothing runs in Python."""
 
 import contextlib
 import io
+import re
 
 import pytest
 from helpers import data_dir
@@ -71,3 +72,23 @@ def test_stored_fact_reads_prune_partitions(spark):
 def test_no_python_evaluation(spark, job):
     plan = plan_of(job(spark, data_dir(SCALE)))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_upsert_reads_only_touched_partitions(spark, monkeypatch):
+    from farebox.sources import tables
+    landing = Landing(spark, data_dir(SCALE))
+    wh = Warehouse.fresh(spark, "upsert-plan")
+    for s in ("yellow", "green"):
+        ingest.ingest_all_months(spark, landing.raw_path(s), wh, s)
+    refresh.build_fact(spark, landing, wh)
+    seen = []
+    real_write = tables.write_month_partition
+
+    def spy(df, path, cols=("year", "month")):
+        seen.append(plan_of(df))
+        return real_write(df, path, cols)
+
+    monkeypatch.setattr(tables, "write_month_partition", spy)
+    refresh.update_fact_months(spark, landing, wh, [(2024, 2)])
+    filters = [line for line in seen[-1].splitlines() if line.startswith("PartitionFilters")]
+    assert filters and all(re.search(r"pickup_month#\d+ = 2024-02-01", f) for f in filters)
