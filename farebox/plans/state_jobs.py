@@ -385,3 +385,25 @@ SELECT taxi_type, year, month, count(*) FILTER (WHERE own) AS own_rows,
 FROM ({_reroute_sql('yellow_trips', 'tpep')} UNION ALL {_reroute_sql('green_trips', 'lpep')})
 GROUP BY 1, 2, 3
 """
+
+
+def _borough_rows_sql(source: str, where: str = "true") -> str:
+    """The borough report over a fact-shaped relation, as a SELECT."""
+    body = BOROUGH_REPORT_SQL[len(TRIP_FACT_CTES):]
+    return body.replace("FROM fact WHERE payment_type NOT IN (4, 6)",
+                        f"FROM {source} WHERE payment_type NOT IN (4, 6) AND {where}")
+
+
+UPSERT_REPORT_SQL = (TRIP_FACT_CTES + trip_fact_ctes(
+    "(SELECT * FROM yellow_resend WHERE source_file LIKE '%_2024-03.parquet')", None, "r_", lead=",")
+    + f""",
+merged AS (SELECT * FROM fact WHERE trip_id NOT IN (SELECT trip_id FROM r_fact)
+           UNION ALL SELECT * FROM r_fact),
+old_report AS ({_borough_rows_sql('fact')}),
+batch AS ({_borough_rows_sql('merged', "pickup_month = DATE '2024-03-01'")})
+SELECT * FROM old_report o
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.report_month IS NOT DISTINCT FROM o.report_month
+                  AND b.pickup_borough IS NOT DISTINCT FROM o.pickup_borough
+                  AND b.trip_category IS NOT DISTINCT FROM o.trip_category)
+UNION ALL SELECT * FROM batch
+""")

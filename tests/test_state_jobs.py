@@ -30,6 +30,7 @@ PAIRS = {
     "upsert_fact": (S.upsert_fact, S.UPSERT_FACT_SQL),
     "backfill_slices": (S.backfill_slices, S.BACKFILL_SLICES_SQL),
     "backfill_change_log": (S.backfill_change_log, S.BACKFILL_CHANGE_LOG_SQL),
+    "upsert_report": (S.upsert_report, S.UPSERT_REPORT_SQL),
 }
 
 
@@ -39,6 +40,14 @@ def test_state_job_matches_reference(spark, name):
     assert_matches_sql(job(spark, data_dir(SCALE)), sql, SCALE)
 
 
+@pytest.mark.parametrize("name", ["build_trip_fact", "backfill_slices", "backfill_change_log",
+                                  "ingest_schema_drift", "quarantine_rejected_rows", "upsert_report",
+                                  "rerun_month_idempotent"])
+def test_state_job_on_odd_rows(spark, name):
+    job, sql = PAIRS[name]
+    assert_matches_sql(job(spark, data_dir("odd")), sql, "odd")
+
+
 def test_append_new_columns_widens_only_batch_rows(spark):
     out = S.append_new_columns(spark, data_dir(SCALE))
     assert out.columns[-1] == "cbd_congestion_fee"
