@@ -234,3 +234,14 @@ def trip_derived_fields(fact: DataFrame) -> DataFrame:
         X.duration_whole_minutes("pickup_datetime", "dropoff_datetime").alias("duration_whole_minutes"),
         X.duration_fractional_minutes("pickup_datetime", "dropoff_datetime").alias("duration_minutes"),
         X.trip_category("airport_fee").alias("trip_category"))
+
+
+def card_tip_rate_by_hour(fact: DataFrame) -> DataFrame:
+    """Card trips per service and pickup hour: how many, how many tipped, the
+    tip rate (tip total over fare total) and the mean tip."""
+    card = fact.where(X.is_card("payment_type"))
+    tip = F.col("creditcard_tip_amount")
+    return (card.groupBy("taxi_type", F.hour("pickup_datetime").alias("pickup_hour"))
+            .agg(_trips(), F.count(F.when(tip > 0, F.lit(1))).alias("tipped_trips"),
+                 X.ratio_of_sums(F.sum(tip), F.sum("fare_amount")).alias("tip_rate"),
+                 F.avg(tip).alias("avg_tip")))

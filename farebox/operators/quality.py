@@ -116,3 +116,32 @@ def implausible_trips(fact: DataFrame, max_hours: float = 24.0, max_mph: float =
     reasons = F.filter(flags, lambda x: x.isNotNull())
     return (fact.select(*TRIP_KEY_REPORT_ORDER, reasons.alias("reasons"))
             .where(F.size("reasons") > 0))
+
+
+def row_flow_by_month(raw_by_service: dict, fact: DataFrame) -> DataFrame:
+    """Per service and file month, how many rows each step keeps: delivered,
+    inside the file's month, with a known vendor (staged), and trips left in
+    the fact after deduplication."""
+    parts = []
+    for service, raw in raw_by_service.items():
+        rows = canonicalize(raw)
+        fy, fm = X.file_month_parts(SOURCE_FILE)
+        inside = F.coalesce(in_file_window("pickup_datetime"), F.lit(False))
+        parts.append(rows.groupBy(F.lit(service).alias("taxi_type"), fy.alias("year"), fm.alias("month"))
+                     .agg(F.count(F.lit(1)).alias("raw_rows"),
+                          F.count(F.when(inside, F.lit(1))).alias("in_window_rows"),
+                          F.count(F.when(inside & F.col("vendor_id").isNotNull(), F.lit(1)))
+                          .alias("staged_rows")))
+    delivered = parts[0]
+    for p in parts[1:]:
+        delivered = delivered.unionByName(p)
+    kept = (fact.groupBy("taxi_type", F.year("pickup_month").alias("year"),
+                         F.month("pickup_month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("fact_rows")))
+    j = delivered.join(kept, ["taxi_type", "year", "month"], "full")
+    zero = F.lit(0).cast("bigint")
+    return j.select("taxi_type", "year", "month",
+                    *[F.coalesce(c, zero).cast("bigint").alias(c)
+                      for c in ("raw_rows", "in_window_rows", "staged_rows", "fact_rows")],
+                    (F.coalesce("staged_rows", zero) - F.coalesce("fact_rows", zero)).cast("bigint")
+                    .alias("repeats_removed"))

@@ -249,3 +249,16 @@ FROM summary
 WINDOW w AS (PARTITION BY taxi_type, year(report_month) ORDER BY report_month
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def card_tip_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.card_tip_rate_by_hour(_fact(spark, source_dir))
+
+
+CARD_TIP_RATE_BY_HOUR_SQL = TRIP_FACT_CTES + """
+SELECT taxi_type, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       count(*) FILTER (WHERE creditcard_tip_amount > 0) AS tipped_trips,
+       sum(creditcard_tip_amount) / NULLIF(sum(fare_amount), 0) AS tip_rate,
+       avg(creditcard_tip_amount) AS avg_tip
+FROM fact WHERE payment_type = 1 GROUP BY 1, 2
+"""

@@ -117,3 +117,32 @@ flagged AS (
   FROM timed)
 SELECT * FROM flagged WHERE len(reasons) > 0
 """
+
+
+def row_flow_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows kept by each step, per service and file month."""
+    land = Landing(spark, source_dir)
+    return quality.row_flow_by_month({s: land.raw(s) for s in ("yellow", "green")}, land.fact())
+
+
+def _flow_sql(table: str, prefix: str, service: str) -> str:
+    inside = f"coalesce({in_window_sql(prefix + '_pickup_datetime')}, false)"
+    return f"""
+SELECT '{service}' AS taxi_type, {FILE_YEAR_SQL} AS year, {FILE_MONTH_SQL} AS month,
+       count(*) AS raw_rows, count(*) FILTER (WHERE {inside}) AS in_window_rows,
+       count(*) FILTER (WHERE {inside} AND VendorID IS NOT NULL) AS staged_rows
+FROM {table} GROUP BY 1, 2, 3
+"""
+
+
+ROW_FLOW_BY_MONTH_SQL = TRIP_FACT_CTES + f""",
+delivered AS ({_flow_sql('yellow_trips', 'tpep', 'yellow')} UNION ALL {_flow_sql('green_trips', 'lpep', 'green')}),
+kept AS (SELECT taxi_type, CAST(year(pickup_month) AS INTEGER) AS year,
+                CAST(month(pickup_month) AS INTEGER) AS month, count(*) AS fact_rows
+         FROM fact GROUP BY 1, 2, 3)
+SELECT coalesce(d.taxi_type, k.taxi_type) AS taxi_type, coalesce(d.year, k.year) AS year,
+       coalesce(d.month, k.month) AS month, coalesce(raw_rows, 0) AS raw_rows,
+       coalesce(in_window_rows, 0) AS in_window_rows, coalesce(staged_rows, 0) AS staged_rows,
+       coalesce(fact_rows, 0) AS fact_rows, coalesce(staged_rows, 0) - coalesce(fact_rows, 0) AS repeats_removed
+FROM delivered d FULL JOIN kept k ON d.taxi_type = k.taxi_type AND d.year = k.year AND d.month = k.month
+"""

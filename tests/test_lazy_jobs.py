@@ -56,6 +56,8 @@ PAIRS = {
     "duplicate_trip_groups": (Q.duplicate_trip_groups, Q.DUPLICATE_TRIP_GROUPS_SQL),
     "unmatched_location_ids": (Q.unmatched_location_ids, Q.UNMATCHED_LOCATION_IDS_SQL),
     "implausible_trips": (Q.implausible_trips, Q.IMPLAUSIBLE_TRIPS_SQL),
+    "row_flow_by_month": (Q.row_flow_by_month, Q.ROW_FLOW_BY_MONTH_SQL),
+    "card_tip_rate_by_hour": (A.card_tip_rate_by_hour, A.CARD_TIP_RATE_BY_HOUR_SQL),
 }
 
 
@@ -66,7 +68,8 @@ def test_job_matches_reference(spark, name):
 
 
 @pytest.mark.parametrize("name", ["unified_trips", "borough_report", "data_quality_by_file",
-                                  "duplicate_trip_groups", "monthly_summary"])
+                                  "duplicate_trip_groups", "monthly_summary", "row_flow_by_month",
+                                  "implausible_trips", "stray_rows_by_file"])
 def test_job_matches_reference_on_odd_rows(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir("odd")), sql, "odd")
