@@ -81,12 +81,6 @@ SELECT {_STAGED_HEAD},
 FROM green_silver WHERE vendor_id IS NOT NULL
 """
 
-UNION_COLUMN_LIST = """vendor_id, rate_code_id, pickup_location_id, dropoff_location_id,
-       pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance,
-       trip_type, fare_amount, surcharge_amount, mta_tax, creditcard_tip_amount, tolls_amount,
-       ehail_fee, improvement_surcharge, total_amount, payment_type, pickup_month, airport_fee,
-       taxi_type"""
-
 # The two services aligned to 22 columns and stacked.
 UNION_ROWS_SQL = """
 SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions import expressions as X
 from farebox.functions.services import service_spec
 from farebox.plans.layout import Warehouse
 from farebox.session import path_exists
@@ -98,7 +99,7 @@ def ingest_with_quarantine(spark: SparkSession, raw_path: str, warehouse: Wareho
     silver. Rejected plus accepted rows equal the input."""
     raw = rawsrc.scan_raw(spark, raw_path)
     classified = raw.withColumn("reason", rejection_reason(raw))
-    fy, fm = rawsrc.X.file_month_parts(rawsrc.SOURCE_FILE)
+    fy, fm = X.file_month_parts(rawsrc.SOURCE_FILE)
     rejected = (classified.where(F.col("reason").isNotNull())
                 .withColumns({"year": fy, "month": fm}))
     tables.write_month_partition(rejected, warehouse.quarantine(service))
@@ -115,10 +116,10 @@ def ingest_by_pickup_month(spark: SparkSession, raw_path: str, warehouse: Wareho
     raw = rawsrc.scan_raw(spark, raw_path)
     rows = rawsrc.conform_types(rawsrc.canonicalize(raw), service_spec(service))
     rows = rows.where(F.col("pickup_datetime").isNotNull())
-    fy, fm = rawsrc.X.file_month_parts(rawsrc.SOURCE_FILE)
+    fy, fm = X.file_month_parts(rawsrc.SOURCE_FILE)
     py, pm = F.year("pickup_datetime"), F.month("pickup_datetime")
     tagged = rows.withColumns({
-        "taxi_type": rawsrc.X.service_from_file(rawsrc.SOURCE_FILE),
+        "taxi_type": X.service_from_file(rawsrc.SOURCE_FILE),
         "rerouted": ~((fy == py) & (fm == pm)),
         "year": py.cast("int"), "month": pm.cast("int")})
     tables.write_month_partition(tagged.drop(rawsrc.SOURCE_FILE),

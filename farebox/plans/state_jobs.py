@@ -30,7 +30,6 @@ from farebox.sources import tables
 from farebox.sources.raw import SOURCE_FILE
 
 SERVICES_BOTH = ("yellow", "green")
-ALL_MONTHS_2024 = [(2024, m) for m in range(1, 13)]
 YELLOW_SILVER_COLUMNS = (
     "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance",
     "RatecodeID", "store_and_fwd_flag", "pickup_location_id", "dropoff_location_id", "payment_type",

@@ -103,3 +103,30 @@ def test_models_beat_their_baselines(spark):
         F.sum(F.abs(F.col("lag_trips") - F.col("actual_trips"))), F.min("predicted_trips")).first()
     assert low >= 0 and model_err <= lag_err
     assert forecast.count() == forecast.select("pickup_location_id").distinct().count() * 744
+
+
+def test_tip_classifier_is_calibrated_on_the_held_out_month(spark):
+    out = M.tip_given_classifier(spark, data_dir(SCALE))
+    n, rate, mean_p, lo, hi = out.select(
+        F.count(F.lit(1)), F.avg(F.col("tipped").cast("double")), F.avg("tip_probability"),
+        F.min("tip_probability"), F.max("tip_probability")).first()
+    sql = TRIP_FACT_CTES + """SELECT count(*) FROM fact WHERE payment_type = 1
+        AND creditcard_tip_amount IS NOT NULL AND pickup_month = DATE '2025-01-01'"""
+    assert n == duck_rows(sql, SCALE)[1][0][0]
+    assert 0.0 <= lo <= hi <= 1.0
+    assert abs(mean_p - rate) <= 0.05
+
+
+def test_demand_clusters_partition_zones_and_beat_one_cluster(spark):
+    landing = Landing(spark, data_dir(SCALE))
+    clusters = M.zone_demand_clusters(spark, data_dir(SCALE))
+    profiles = learning.hourly_profiles(landing.fact())
+    rows = clusters.join(profiles, "location_id").collect()
+    assert len(rows) == profiles.count() == len({r["location_id"] for r in rows})
+    assert all(0 <= r["cluster"] < 6 for r in rows)
+    points = np.array([r["profile"] for r in rows])
+    labels = np.array([r["cluster"] for r in rows])
+    within = sum(((points[labels == c] - points[labels == c].mean(axis=0)) ** 2).sum()
+                 for c in set(labels))
+    total = ((points - points.mean(axis=0)) ** 2).sum()
+    assert within < total
