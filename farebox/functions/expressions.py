@@ -38,6 +38,13 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(col(ts)), "month")
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The zoneless timestamp truncated to its hour, built from its own
+    fields (``date_trunc`` would pass through the session time zone)."""
+    c = col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def month_number(ts: str | Column) -> Column:
     """Month of year, 1 to 12."""
     return F.month(col(ts))
