@@ -22,11 +22,16 @@ def flow_edges(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
-                   max_iterations: int = 400, check_every: int = 5) -> DataFrame:
+def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
+                   max_iterations: int = 400, check_every: int = 10) -> DataFrame:
     """Stationary distribution of the damped walk: with probability ``damping``
     follow an out-edge proportionally to its weight (a node without out-edges
-    jumps uniformly), otherwise jump uniformly. Ranks sum to 1."""
+    jumps uniformly), otherwise jump uniformly. Ranks sum to 1.
+
+    Iteration stops once no rank moves by more than ``tolerance`` between two
+    checks; the remaining error is then at most about
+    ``tolerance * damping / (1 - damping)``.
+    """
     edges = flow_edges(fact)
     nodes = (edges.select(F.col("src").alias("location_id"))
              .union(edges.select(F.col("dst").alias("location_id"))).distinct()).checkpoint()
@@ -34,27 +39,32 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     transitions = (edges.join(out_weight, "src")
                    .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))).checkpoint()
-    sinks = nodes.join(out_weight.select(F.col("src").alias("location_id")), "location_id", "left_anti")
-    sinks = sinks.checkpoint()
+    sinks = (nodes.join(out_weight.select(F.col("src").alias("location_id")), "location_id", "left_anti")
+             .withColumn("sink", F.lit(True))).checkpoint()
     rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     teleport = (1.0 - damping) / n
     for step in range(1, max_iterations + 1):
-        flow = (transitions.join(rank.withColumnRenamed("location_id", "src"), "src")
-                .groupBy(F.col("dst").alias("location_id"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        dangling = rank.join(sinks, "location_id").select(F.coalesce(F.sum("rank"), F.lit(0.0)))
-        new_rank = (nodes.join(flow, "location_id", "left")
+        inflow = (transitions.join(rank.withColumnRenamed("location_id", "src"), "src")
+                  .groupBy(F.col("dst").alias("location_id"))
+                  .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+        # Mass sitting on nodes without out-edges, spread evenly: a one-row
+        # aggregate, so broadcasting it is bounded.
+        dangling = (rank.join(sinks, "location_id")
+                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling"))
+                    .withColumn("_all", F.lit(0)))
+        new_rank = (nodes.join(inflow, "location_id", "left").withColumn("_all", F.lit(0))
+                    .join(F.broadcast(dangling), "_all")
                     .select("location_id",
                             (F.lit(teleport) + F.lit(damping)
-                             * (F.coalesce("inflow", F.lit(0.0)) + dangling.scalar() / F.lit(n)))
+                             * (F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / F.lit(n)))
                             .alias("rank"))).checkpoint()
+        converged = False
         if step % check_every == 0:
             change = (new_rank.alias("a").join(rank.alias("b"), "location_id")
                       .select(F.max(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
-            rank = new_rank
-            if change is not None and change < tolerance:
-                break
-        else:
-            rank = new_rank
-    total = rank.select(F.sum("rank")).scalar()
-    return rank.select("location_id", (F.col("rank") / total).alias("rank"))
+            converged = change is not None and change < tolerance
+        rank = new_rank
+        if converged:
+            break
+    total = rank.select(F.sum("rank")).first()[0]
+    return rank.select("location_id", (F.col("rank") / F.lit(total)).alias("rank"))
