@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the trip fact holds.
+"""Expected-result SQL (DuckDB dialect) stating what the trip fact holds.
 
 These common table expressions restate, in plain SQL over the landing tables
 (``yellow_trips``, ``green_trips``, ``payment_types``, ``taxi_zones``), the

@@ -26,7 +26,7 @@ def airport_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.airport_report(Landing(spark, source_dir).fact())
 
 
-# Reference SQL (DuckDB) for the three reports, over the fact CTEs.
+# Expected-result SQL (DuckDB) for the three reports, over the fact CTEs.
 MONTHLY_SUMMARY_SQL = TRIP_FACT_CTES + """
 SELECT pickup_month AS report_month, taxi_type,
        sum(total_amount) AS total_monthly_revenue, sum(fare_amount) AS net_fare,

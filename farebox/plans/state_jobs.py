@@ -10,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.expressions import file_month_parts
 from farebox.functions.services import FACT_COLUMNS
 from farebox.operators import reports
 from farebox.plans import ingest, refresh
-from farebox.plans.fact_sql import TRIP_FACT_CTES
-from farebox.plans.layout import Landing, Warehouse
-from farebox.plans.trip_jobs import DROP_UNKNOWN_VENDOR_SQL
-from farebox.functions.expressions import file_month_parts
 from farebox.plans.fact_sql import (
     FILE_MONTH_SQL,
     FILE_YEAR_SQL,
     SERVICE_SQL,
+    TRIP_FACT_CTES,
     YELLOW_SILVER_SQL,
     in_window_sql,
     trip_fact_ctes,
 )
+from farebox.plans.layout import Landing, Warehouse
 from farebox.plans.report_jobs import BOROUGH_REPORT_SQL, MONTHLY_SUMMARY_SQL
+from farebox.plans.trip_jobs import DROP_UNKNOWN_VENDOR_SQL
 from farebox.sources import tables
 from farebox.sources.raw import SOURCE_FILE
 
@@ -311,7 +311,7 @@ def backfill_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.read_change_log(spark, wh)
 
 
-# Reference SQL for the merge jobs: the stored fact's chain plus a second chain
+# Expected-result SQL for the merge jobs: the stored fact's chain plus a second chain
 # (prefix r_) over the yellow redelivery, merged on trip_id.
 def _merged_fact_sql(resend_filter: str) -> str:
     resend = f"(SELECT * FROM yellow_resend WHERE {resend_filter})"

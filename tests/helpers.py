@@ -1,4 +1,4 @@
-"""Reference-comparison helpers shared by the test suites."""
+"""Helpers comparing Spark results with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 
 def duck_rows(sql: str, scale: str = "sf0.01", folder: str | None = None):
-    """Run reference SQL in DuckDB over the landing tables; return (columns, rows)."""
+    """Run expected-result SQL in DuckDB over the landing tables; return (columns, rows)."""
     folder = folder or data_dir(scale)
     con = duckdb.connect()
     for t in LANDING_TABLES:

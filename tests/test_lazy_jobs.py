@@ -1,4 +1,4 @@
-"""Every read-only job against the reference SQL stated beside it."""
+"""Every read-only job against the expected-result SQL stated beside it."""
 
 import pytest
 from helpers import assert_matches_sql, data_dir
@@ -62,7 +62,7 @@ PAIRS = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference(spark, name):
+def test_job_matches_expected_sql(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir("sf0.01")), sql, "sf0.01")
 
@@ -70,6 +70,6 @@ def test_job_matches_reference(spark, name):
 @pytest.mark.parametrize("name", ["unified_trips", "borough_report", "data_quality_by_file",
                                   "duplicate_trip_groups", "monthly_summary", "row_flow_by_month",
                                   "implausible_trips", "stray_rows_by_file"])
-def test_job_matches_reference_on_odd_rows(spark, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir("odd")), sql, "odd")

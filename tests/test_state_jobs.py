@@ -1,4 +1,4 @@
-"""Writing jobs: what they store, read back, against reference SQL, plus
+"""Writing jobs: what they store, read back, against expected-result SQL, plus
 the guarantees about partitions they must not touch."""
 
 import pytest
@@ -35,7 +35,7 @@ PAIRS = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_state_job_matches_reference(spark, name):
+def test_state_job_matches_expected_sql(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir(SCALE)), sql, SCALE)
 
