@@ -28,26 +28,19 @@ from farebox.session import path_exists, remove_own_folder
 from farebox.sources import tables
 
 
-def _month_filter(months) -> F.Column:
-    """Silver partition filter for a set of (year, month) pairs."""
-    cond = F.lit(False)
-    for y, m in months:
-        cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-    return cond
-
-
 def silver_batch(spark: SparkSession, warehouse: Warehouse, services=("green", "yellow"),
                  months=None, carry=()) -> DataFrame | None:
     """Staged, aligned union rows of the services' silver (all months, or the
     given (year, month) pairs). A service never ingested is an empty input."""
     silvers = {}
     for s in services:
-        silver = ingest.read_silver(spark, warehouse, s)
-        if silver is None:
-            continue
-        if months is not None:
-            silver = silver.where(_month_filter(months))
-        silvers[s] = silver
+        if months is None:
+            silver = ingest.read_silver(spark, warehouse, s)
+        else:
+            silver = tables.read_partitions(spark, warehouse.silver(s),
+                                            [{"year": y, "month": m} for y, m in months])
+        if silver is not None:
+            silvers[s] = silver
     if not silvers:
         return None
     keep = [c for c in carry if all(c in df.columns for df in silvers.values())]
@@ -59,9 +52,15 @@ def fact_rows(union_rows: DataFrame, landing: Landing) -> DataFrame:
     return model.trip_fact(model.unified_trips(union_rows, landing.payments()), landing.dim_zone())
 
 
-def read_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The stored fact in fact column order (later-added columns follow)."""
-    fact = tables.read_table(spark, warehouse.fact)
+def read_fact(spark: SparkSession, warehouse: Warehouse, merge_schema: bool = False) -> DataFrame:
+    """The stored fact in fact column order.
+
+    Reports need only the fact's own columns, which every file has, so the
+    default reads one footer for the schema; ``merge_schema`` also brings
+    columns later batches added (older rows read NULL), at the cost of
+    reading every file footer.
+    """
+    fact = tables.read_table(spark, warehouse.fact, merge_schema)
     extra = [c for c in fact.columns if c not in FACT_COLUMNS]
     return fact.select(*FACT_COLUMNS, *extra)
 
@@ -130,8 +129,10 @@ def refresh_borough_report(spark: SparkSession, warehouse: Warehouse,
 def replace_report_months(spark: SparkSession, warehouse: Warehouse, month_starts) -> None:
     """Rewrite the monthly summary and borough report rows of whole months
     from the stored fact (groups a correction emptied disappear)."""
-    fact = reports.filter_pickup_months(read_fact(spark, warehouse),
-                                        [F.lit(m).cast("date") for m in month_starts])
+    fact = tables.read_partitions(spark, warehouse.fact, [{"pickup_month": m} for m in month_starts])
+    if fact is None:
+        return
+    fact = fact.select(*FACT_COLUMNS)
     tables.replace_partitions(reports.monthly_summary(fact), warehouse.monthly_summary, "report_month")
     tables.replace_partitions(reports.borough_report(fact), warehouse.borough_report, "report_month")
 
@@ -217,8 +218,9 @@ def backfill(spark: SparkSession, landing: Landing, warehouse: Warehouse, raw_pa
     union = silver_batch(spark, warehouse, (service,), months)
     batch, batch_path = tables.stage(spark, fact_rows(union, landing), "backfill-batch")
     try:
-        before = reports.filter_pickup_months(read_fact(spark, warehouse),
-                                              [F.lit(m).cast("date") for m in month_starts])
+        before = tables.read_partitions(spark, warehouse.fact,
+                                        [{"pickup_month": m} for m in month_starts])
+        before = (batch.limit(0) if before is None else before).select(*FACT_COLUMNS)
         before = before.where(F.col("taxi_type") == service)
         before, before_path = tables.stage(spark, before, "backfill-before")
         try:

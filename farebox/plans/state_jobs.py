@@ -267,7 +267,7 @@ def append_new_columns(spark: SparkSession, source_dir: str, year: int = 2024,
     ingest.ingest_month(spark, landing.resend_path("yellow"), wh, "yellow", year, month)
     refresh.update_fact_months(spark, landing, wh, [(year, month)], ("yellow",),
                                carry=("cbd_congestion_fee",))
-    return refresh.read_fact(spark, wh).select(*FACT_COLUMNS, "cbd_congestion_fee")
+    return refresh.read_fact(spark, wh, merge_schema=True).select(*FACT_COLUMNS, "cbd_congestion_fee")
 
 
 def upsert_report(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 3) -> DataFrame:

@@ -50,10 +50,28 @@ def skip_empty_batch(batch: DataFrame, path: str, partition_cols=("year", "month
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """Read a partitioned table; with ``merge_schema`` older files read NULL
-    for columns added later."""
+    for columns added later (this reads every file footer, so month-scoped
+    work uses ``read_partitions`` instead)."""
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
+def partition_folder(path: str, spec: dict) -> str:
+    """Folder of one partition, e.g. ``{path}/year=2024/month=2``."""
+    return path.rstrip("/") + "".join(f"/{k}={v}" for k, v in spec.items())
+
+
+def read_partitions(spark: SparkSession, path: str, specs, merge_schema: bool = True) -> DataFrame | None:
+    """Read only the given partitions of a table (each a dict of partition
+    column to value), listing and merging schemas over those folders alone.
+    Partitions that do not exist yet are skipped; None when none exists."""
+    folders = [partition_folder(path, spec) for spec in specs]
+    present = [f for f in folders if path_exists(spark, f)]
+    if not present:
+        return None
+    return (spark.read.option("basePath", path).option("mergeSchema", str(merge_schema).lower())
+            .parquet(*present))
+
+
 def stage(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Materialize ``df`` as Parquet under the shared checkpoint folder and read it back."""
     where = scratch_folder(spark, label)
@@ -87,12 +105,15 @@ def upsert(spark: SparkSession, target_path: str, batch: DataFrame, keys, partit
         if not path_exists(spark, target_path):
             written = write_month_partition(staged, target_path, (partition_col,))
             return {"batch_rows": written, "kept_rows": 0}
-        stored = read_table(spark, target_path, merge_schema)
         # The batch's distinct partition values (one per touched month, read
-        # from the staged copy) become a literal partition filter, so only
-        # those partitions of the stored table are listed and read.
+        # from the staged copy): only those folders of the stored table are
+        # listed and read, however long its history.
         touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
-        in_touched = stored.where(F.col(partition_col).isin(*touched))
+        in_touched = read_partitions(spark, target_path, [{partition_col: v} for v in touched],
+                                     merge_schema)
+        if in_touched is None:
+            written = write_month_partition(staged, target_path, (partition_col,))
+            return {"batch_rows": written, "kept_rows": 0}
         batch_keys = staged.select(*keys)
         if null_safe:
             s_side, b_side = in_touched.alias("s"), batch_keys.alias("b")

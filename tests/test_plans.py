@@ -90,5 +90,8 @@ def test_upsert_reads_only_touched_partitions(spark, monkeypatch):
 
     monkeypatch.setattr(tables, "write_month_partition", spy)
     refresh.update_fact_months(spark, landing, wh, [(2024, 2)])
-    filters = [line for line in seen[-1].splitlines() if line.startswith("PartitionFilters")]
-    assert filters and all(re.search(r"pickup_month#\d+ = 2024-02-01", f) for f in filters)
+    fact_scans = [line for line in seen[-1].splitlines()
+                  if line.startswith("Location:") and "fact/trips" in line]
+    assert fact_scans
+    for line in fact_scans:
+        assert re.findall(r"pickup_month=[0-9-]+", line) == ["pickup_month=2024-02-01"]
