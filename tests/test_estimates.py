@@ -130,3 +130,14 @@ def test_demand_clusters_partition_zones_and_beat_one_cluster(spark):
                  for c in set(labels))
     total = ((points - points.mean(axis=0)) ** 2).sum()
     assert within < total
+
+
+def test_models_score_after_a_counted_write(spark):
+    # A write counts its batch with an observation; scoring must still ship its tasks.
+    from farebox.plans import ingest
+    from farebox.plans.layout import Warehouse
+    landing = Landing(spark, data_dir("sf0.001"))
+    ingest.ingest_month(spark, landing.raw_path("yellow"), Warehouse.fresh(spark, "observed"), "yellow", 2024, 1)
+    for job in (M.tip_given_classifier, M.zone_demand_clusters, M.fare_amount_model,
+                M.trip_duration_model, M.zone_demand_forecast):
+        assert len(job(spark, data_dir("sf0.001")).collect()) > 0
