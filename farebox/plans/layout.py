@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.services import SERVICES, service_spec
 from farebox.operators.model import trip_fact, unified_trips
 from farebox.operators.staging import staged_union
-from farebox.session import scratch_folder
+from farebox.session import path_exists, scratch_folder
 from farebox.sources.lookups import dim_zone, load_payment_lookup, load_zone_lookup
 from farebox.sources.raw import scan_raw, silver_rows
 
@@ -54,9 +54,16 @@ class Landing:
         """Silver rows of every file month, derived lazily from the raw records."""
         return silver_rows(self.raw(service), service_spec(service))
 
+    def has(self, service: str) -> bool:
+        return path_exists(self.spark, self.raw_path(service))
+
     def union_rows(self, services=("green", "yellow")) -> DataFrame:
-        """Staged, aligned and stacked rows of the services, all months."""
-        return staged_union({s: self.silver(s) for s in services}, SERVICES)
+        """Staged, aligned and stacked rows of the services, all months; a
+        service whose records were never delivered is an empty input."""
+        present = [s for s in services if self.has(s)]
+        if not present:
+            raise FileNotFoundError(f"no raw records for {list(services)} under {self.root}")
+        return staged_union({s: self.silver(s) for s in present}, SERVICES)
 
     def unified(self, services=("green", "yellow")) -> DataFrame:
         return unified_trips(self.union_rows(services), self.payments())
