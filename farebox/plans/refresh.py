@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,19 @@ from farebox.sources import tables
 
 
 def silver_batch(spark: SparkSession, warehouse: Warehouse, services=("green", "yellow"),
-                 months=None, carry=()) -> DataFrame | None:
+                 months=None, carry=(), catalog: dict | None = None) -> DataFrame | None:
     """Staged, aligned union rows of the services' silver (all months, or the
-    given (year, month) pairs). A service never ingested is an empty input."""
+    given (year, month) pairs). A service never ingested is an empty input.
+
+    With ``catalog`` (service to registered table name), those services are
+    read through their catalog tables by partition values; others by folder.
+    """
     silvers = {}
     for s in services:
-        if months is None:
+        if catalog and s in catalog and months is not None:
+            parts = [tables.scan_month_partition(spark, catalog[s], y, m) for y, m in months]
+            silver = reduce(lambda a, b: a.unionByName(b), parts)
+        elif months is None:
             silver = ingest.read_silver(spark, warehouse, s)
         else:
             silver = tables.read_partitions(spark, warehouse.silver(s),
@@ -81,13 +90,13 @@ def build_fact(spark: SparkSession, landing: Landing, warehouse: Warehouse,
 
 
 def update_fact_months(spark: SparkSession, landing: Landing, warehouse: Warehouse, months,
-                       services=("green", "yellow"), carry=()) -> dict:
+                       services=("green", "yellow"), carry=(), catalog: dict | None = None) -> dict:
     """Upsert the unified trips of the given (year, month) pairs on ``trip_id``.
 
     A trip's id fixes its pickup month, so only those months' partitions are
     touched. Trips missing from the batch stay (nothing is deleted).
     """
-    union = silver_batch(spark, warehouse, services, months, carry)
+    union = silver_batch(spark, warehouse, services, months, carry, catalog)
     if union is None:
         return {"batch_rows": 0, "kept_rows": 0}
     return tables.upsert(spark, warehouse.fact, fact_rows(union, landing), ["trip_id"],
@@ -163,7 +172,9 @@ def monthly_run(spark: SparkSession, landing: Landing, warehouse: Warehouse, yea
     if "register" in steps:
         done["register"] = ingest.register_silver(spark, warehouse, SERVICES)
     if "fact" in steps:
-        done["fact"] = update_fact_months(spark, landing, warehouse, [(year, month)], tuple(SERVICES))
+        # Stage from the registered tables when this run registered them.
+        done["fact"] = update_fact_months(spark, landing, warehouse, [(year, month)], tuple(SERVICES),
+                                          catalog=done.get("register"))
     if "monthly_summary" in steps:
         refresh_monthly_summary(spark, warehouse, month)
         done["monthly_summary"] = True
