@@ -42,7 +42,8 @@ def test_state_job_matches_expected_sql(spark, name):
 
 @pytest.mark.parametrize("name", ["build_trip_fact", "backfill_slices", "backfill_change_log",
                                   "ingest_schema_drift", "quarantine_rejected_rows", "upsert_report",
-                                  "rerun_month_idempotent"])
+                                  "rerun_month_idempotent", "reroute_stray_rows", "ingest_history",
+                                  "monthly_run"])
 def test_state_job_on_odd_rows(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir("odd")), sql, "odd")
