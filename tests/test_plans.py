@@ -95,3 +95,16 @@ def test_upsert_reads_only_touched_partitions(spark, monkeypatch):
     assert fact_scans
     for line in fact_scans:
         assert re.findall(r"pickup_month=[0-9-]+", line) == ["pickup_month=2024-02-01"]
+
+
+def test_monthly_staging_through_catalog_prunes_partitions(spark):
+    landing = Landing(spark, data_dir(SCALE))
+    wh = Warehouse.fresh(spark, "catalog-plan")
+    for s in ("yellow", "green"):
+        ingest.ingest_all_months(spark, landing.raw_path(s), wh, s)
+    names = ingest.register_silver(spark, wh, ("yellow", "green"))
+    plan = plan_of(refresh.silver_batch(spark, wh, ("green", "yellow"), [(2024, 2)], catalog=names))
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert len(filters) == 2
+    for line in filters:
+        assert re.search(r"\(year#\d+ = 2024\)", line) and re.search(r"\(month#\d+ = 2\)", line)
