@@ -1,8 +1,9 @@
 """Encoding texts with a byte-pair tokenizer, and decoding them again.
 
-A text is encoded in one go up to a set length. A longer one is halved until
-its pieces are short enough; the pieces are encoded as one batch and joined
-pairwise up the tree. At each join a window around it is encoded anew, and
+Spaces and line ends always separate tokens, so texts are split there and each
+distinct word is encoded once. A stretch without spaces that is too long for
+one go is halved until its pieces are short enough; the pieces are encoded as
+one batch and joined pairwise up the tree. At each join a window around it is encoded anew, and
 widened until its tokens agree with a token of the left piece and one of the
 right piece. The result is exactly the encoding of the whole text: byte-pair
 encoding leaves a sequence as it is when each adjacent pair of tokens is what
@@ -13,17 +14,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.corpus import read_table
 
-#: Longest piece, in characters, that is encoded in one go.
-PIECE_CHARS = 1 << 16
-#: Characters encoded at once, which bounds a task's memory.
-BATCH_CHARS = 1 << 20
+#: Longest stretch without spaces, in characters, that is encoded in one go.
+PIECE_CHARS = 1 << 14
+#: Words whose tokens a task remembers. Beyond that it starts afresh, which costs time only.
+REMEMBERED_WORDS = 400_000
 
 Tokens = tuple[list[int], list[tuple[int, int]]]
 
@@ -95,20 +98,26 @@ def _agreed(ids, spans, piece: Tokens, low: int, high: int, first: bool) -> tupl
     return None, None
 
 
-def encode_texts(tokenizer, texts: list[str], piece_chars: int = PIECE_CHARS) -> Iterator[list[int]]:
-    """Token ids of each text, in order; short texts go to the tokenizer in bounded batches."""
-    batch: list[str] = []
-    size = 0
-    for text in texts:
-        if len(text) > piece_chars or size + len(text) > BATCH_CHARS:
-            yield from (e.ids for e in tokenizer.encode_batch(batch, add_special_tokens=False))
-            batch, size = [], 0
-        if len(text) > piece_chars:
-            yield encode_long(tokenizer, text, piece_chars)
-        else:
-            batch.append(text)
-            size += len(text)
-    yield from (e.ids for e in tokenizer.encode_batch(batch, add_special_tokens=False))
+class WordEncoder:
+    """Encodes texts word by word for tokenizers that never join tokens over a space or line end."""
+
+    def __init__(self, tokenizer, piece_chars: int = PIECE_CHARS, remembered: int = REMEMBERED_WORDS):
+        self.tokenizer, self.piece_chars, self.remembered = tokenizer, piece_chars, remembered
+        self.known: dict[str, list[int]] = {"": []}
+
+    def encode(self, text: str) -> list[int]:
+        words = text.replace("\n", " ").split(" ")
+        new = [w for w in set(words) if w not in self.known]
+        if len(self.known) + len(new) > self.remembered:
+            self.known = {"": []}
+            new = [w for w in set(words) if w]
+        short = [w for w in new if len(w) <= self.piece_chars]
+        found = self.tokenizer.encode_batch_fast(short, add_special_tokens=False) if short else []
+        self.known.update((w, e.ids) for w, e in zip(short, found))
+        if len(short) < len(new):
+            longer = {w: encode_long(self.tokenizer, w, self.piece_chars) for w in new if len(w) > self.piece_chars}
+            return list(chain.from_iterable(longer[w] if w in longer else self.known[w] for w in words))
+        return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -123,9 +132,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     @F.pandas_udf("token_ids array<int>, decoded string")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(tokenizer_path)
+        encoder = WordEncoder(tokenizer)
         for texts in batches:
-            ids = list(encode_texts(tokenizer, texts.tolist()))
-            decoded = [tokenizer.decode(x, skip_special_tokens=False) for x in ids]
+            ids, decoded = [], []
+            for text in texts:
+                found = encoder.encode(text)
+                ids.append(np.array(found, dtype=np.int32))
+                decoded.append(tokenizer.decode(found, skip_special_tokens=False))
             yield pd.DataFrame({"token_ids": ids, "decoded": decoded})
 
     return (docs.select("doc_id", coded(F.coalesce("text", F.lit(""))).alias("coded"))

@@ -26,6 +26,14 @@ def test_joined_pieces_equal_whole(tokenizer, piece):
         assert bpe.encode_long(tokenizer, text, piece) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_word_by_word_equals_whole(tokenizer):
+    rng = random.Random(3)
+    encoder = bpe.WordEncoder(tokenizer, piece_chars=50, remembered=60)
+    for _ in range(500):
+        text = "".join(rng.choice([*SCRAPS, " ", "\t", "\x1c", "\u00a0", "\r\n"]) for _ in range(rng.randint(0, 300)))
+        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_one_unbroken_word(tokenizer):
     rng = random.Random(5)
     text = "".join(rng.choice("abcdeinorst") for _ in range(60_000))
