@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
@@ -27,10 +27,10 @@ from farebox.llm.corpus import read_table
 from farebox.llm.shingles import mix, shingle_sets
 from farebox.session import checkpoint_root
 
-BANDS, ROWS = 32, 6
+BANDS, ROWS = 20, 5
 SKETCH_BITS = 512
-#: Candidates may differ in so many sketch bits. At the similarity asked for, 52 are expected and 88 are five deviations off.
-MOST_BITS = 92
+#: Candidates may differ in so many sketch bits. At the similarity asked for, 28 are expected and 58 are five deviations off.
+MOST_BITS = 60
 #: Two texts are near duplicates from this percentage of shared shingles on.
 SIMILAR_PERCENT = 85
 #: Documents that are compared with a group's pivot before the remaining pairs are.
@@ -104,13 +104,15 @@ def _confirmed(percent: int):
     return similar
 
 
+def _differing_bits(one: str, two: str) -> Column:
+    return F.aggregate(F.zip_with(one, two, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+
+
 def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are near duplicates: by their sketches first, then by their full sets."""
     sketches = signatures.select("doc_id", "sketch")
-    far = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                      F.lit(0), lambda total, n: total + n)
     close = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-             .filter(far <= MOST_BITS).select("a", "b"))
+             .filter(_differing_bits("sketch_a", "sketch_b") <= MOST_BITS).select("a", "b"))
     return (close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .filter(_confirmed(percent)("text_a", "text_b")).select("a", "b").checkpoint())
 
@@ -143,14 +145,17 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     links = None
     labelled = banded.withColumn("component", F.col("doc_id"))
     for turn in range(PIVOT_ROUNDS):
+        # At first all bands of a group agree on one pivot. Later each band takes another one, most often from its
+        # largest component, so that whoever is left meets many members of it.
+        order = F.col("doc_id") if turn == 0 else F.xxhash64("band", "doc_id", F.lit(turn))
         pivots = labelled.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("order"), "component", "doc_id")).alias("pivot"))
+            F.min(F.struct(order.alias("order"), "component", "doc_id")).alias("pivot"))
         pairs = (labelled.join(pivots, "band").filter(F.col("component") != F.col("pivot.component"))
                  .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
         found = _links(pairs, firsts, texts, percent)
         links = found if links is None else links.unionAll(found)
         labelled = _labelled(banded, components(links))
-    links = links.unionAll(_links(_unconnected(labelled), firsts, texts, percent))
+    links = links.unionAll(_links(_unconnected(labelled, firsts), firsts, texts, percent))
 
     groups = components(links.unionAll(copies))
     return (signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -168,15 +173,20 @@ def _labelled(banded: DataFrame, groups: DataFrame) -> DataFrame:
     return every.join(split, "band").checkpoint()
 
 
-def _unconnected(labelled: DataFrame) -> DataFrame:
-    """Pairs that share a band but no component. A band's largest component is never paired with itself."""
+def _unconnected(labelled: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs that share a band but no component, and may be similar by their sketches.
+
+    A band's largest component is never paired with itself.
+    """
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"))
-    rows = labelled.join(largest.select("band", F.col("top.component").alias("largest")), "band")
-    rest = rows.filter("component != largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("of"))
-    return (rest.join(rows, "band")
-            .filter((F.col("component") != F.col("of"))
-                    & ((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("a"))))
+    rows = (labelled.join(largest.select("band", F.col("top.component").alias("largest")), "band")
+            .join(signatures.select("doc_id", "sketch"), "doc_id"))
+    rest = rows.filter("component != largest").select(
+        "band", F.col("doc_id").alias("a"), F.col("component").alias("of"), F.col("sketch").alias("sketch_a"))
+    new = (F.col("component") != F.col("of")) & ((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("a")))
+    both = rest["band"] == rows["band"]
+    return (rest.join(rows, both & new & (_differing_bits("sketch_a", "sketch") <= MOST_BITS))
             .select("a", F.col("doc_id").alias("b")).distinct())
 
 
