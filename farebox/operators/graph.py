@@ -16,26 +16,30 @@ from pyspark.sql import functions as F
 
 
 def flow_edges(fact: DataFrame) -> DataFrame:
-    """(src, dst, weight) from trips; trips with an unknown end are skipped."""
-    return (fact.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
-            .groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
+    """(src, dst, weight) from trips; an unknown end is NULL."""
+    return (fact.groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
-                   max_iterations: int = 400, check_every: int = 10) -> DataFrame:
+def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
+                   max_iterations: int = 1000, check_every: int = 10) -> DataFrame:
     """Stationary distribution of the damped walk: with probability ``damping``
     follow an out-edge proportionally to its weight (a node without out-edges
     jumps uniformly), otherwise jump uniformly. Ranks sum to 1.
 
-    Iteration stops once no rank moves by more than ``tolerance`` between two
-    checks; the remaining error is then at most about
-    ``tolerance * damping / (1 - damping)``.
+    Nodes are all ids seen as pickup or drop-off location, also those whose
+    other end is never known. Iteration stops once no rank moves by more than
+    ``tolerance`` times the mean rank in a step; the remaining error is then at
+    most about ``damping / (1 - damping)`` times that. A walk that has not
+    settled after ``max_iterations`` steps raises an error.
     """
-    edges = flow_edges(fact)
-    nodes = (edges.select(F.col("src").alias("location_id"))
-             .union(edges.select(F.col("dst").alias("location_id"))).distinct()).checkpoint()
+    ends = flow_edges(fact).checkpoint()
+    nodes = (ends.select(F.col("src").alias("location_id")).union(ends.select(F.col("dst").alias("location_id")))
+             .where("location_id IS NOT NULL").distinct()).checkpoint()
     n = nodes.count()
+    if not n:
+        return nodes.withColumn("rank", F.lit(0.0))
+    edges = ends.where("src IS NOT NULL AND dst IS NOT NULL")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     transitions = (edges.join(out_weight, "src")
                    .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))).checkpoint()
@@ -62,9 +66,11 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
         if step % check_every == 0:
             change = (new_rank.alias("a").join(rank.alias("b"), "location_id")
                       .select(F.max(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
-            converged = change is not None and change < tolerance
+            converged = change is not None and change < tolerance / n
         rank = new_rank
         if converged:
             break
+    else:
+        raise RuntimeError(f"ranks still move after {max_iterations} steps")
     total = rank.select(F.sum("rank")).first()[0]
     return rank.select("location_id", (F.col("rank") / F.lit(total)).alias("rank"))

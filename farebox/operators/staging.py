@@ -64,13 +64,14 @@ def align_service_schema(staged: DataFrame, spec: ServiceSpec, carry=()) -> Data
 
 def union_services(*aligned: DataFrame) -> DataFrame:
     """Stack aligned services; every row stays, duplicates included."""
-    return reduce(lambda a, b: a.unionByName(b), aligned)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
 
 
 def staged_union(silvers: dict[str, DataFrame], specs: dict[str, ServiceSpec],
                  carry=()) -> DataFrame:
     """Stage, align and union several services' silver rows, carrying the
-    named extra columns along."""
-    parts = [align_service_schema(stage_service(silvers[n], specs[n], carry), specs[n], carry)
+    named extra columns along; they read NULL for a service without them."""
+    own = {n: [c for c in carry if c in silvers[n].columns] for n in silvers}
+    parts = [align_service_schema(stage_service(silvers[n], specs[n], own[n]), specs[n], own[n])
              for n in silvers]
     return union_services(*parts)

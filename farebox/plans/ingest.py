@@ -29,8 +29,8 @@ def ingest_month(spark: SparkSession, raw_path: str, warehouse: Warehouse, servi
     """
     if not path_exists(spark, raw_path):
         return 0
-    raw = rawsrc.scan_raw_month(spark, raw_path, service, year, month)
-    batch = rawsrc.silver_rows(raw, service_spec(service), year, month)
+    layouts = rawsrc.scan_layouts(spark, raw_path)
+    batch = rawsrc.silver_of_layouts(layouts, service_spec(service), year, month)
     return tables.write_month_partition(batch, warehouse.silver(service))
 
 
@@ -42,7 +42,7 @@ def ingest_all_months(spark: SparkSession, raw_path: str, warehouse: Warehouse,
     ``ingest_month`` for every month, in any order. Partitions for months the
     dataset holds are replaced; others stay.
     """
-    batch = rawsrc.silver_rows(rawsrc.scan_raw(spark, raw_path), service_spec(service))
+    batch = rawsrc.silver_of_layouts(rawsrc.scan_layouts(spark, raw_path), service_spec(service))
     return tables.write_month_partition(batch, warehouse.silver(service))
 
 
@@ -112,7 +112,9 @@ def ingest_by_pickup_month(spark: SparkSession, raw_path: str, warehouse: Wareho
                            service: str) -> None:
     """Land every row in the partition of the month its pickup falls in,
     whichever file delivered it; rows with no pickup time drop. A
-    ``rerouted`` flag marks rows that came in another month's file."""
+    ``rerouted`` flag marks rows that came in another month's file. Each
+    partition is divided by the delivering file's month, so landing one file
+    again replaces its own rows and no other file's."""
     raw = rawsrc.scan_raw(spark, raw_path)
     rows = rawsrc.conform_types(rawsrc.canonicalize(raw), service_spec(service))
     rows = rows.where(F.col("pickup_datetime").isNotNull())
@@ -121,6 +123,7 @@ def ingest_by_pickup_month(spark: SparkSession, raw_path: str, warehouse: Wareho
     tagged = rows.withColumns({
         "taxi_type": X.service_from_file(rawsrc.SOURCE_FILE),
         "rerouted": ~((fy == py) & (fm == pm)),
-        "year": py.cast("int"), "month": pm.cast("int")})
-    tables.write_month_partition(tagged.drop(rawsrc.SOURCE_FILE),
-                                 warehouse.rerouted_silver(service))
+        "year": py.cast("int"), "month": pm.cast("int"),
+        "file_month": F.format_string("%04d-%02d", fy.cast("int"), fm.cast("int"))})
+    tables.write_month_partition(tagged.drop(rawsrc.SOURCE_FILE), warehouse.rerouted_silver(service),
+                                 ("year", "month", "file_month"))

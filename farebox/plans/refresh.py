@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from farebox.functions import expressions as X
 from farebox.functions.services import FACT_COLUMNS, SERVICES, TRIP_KEY_REPORT_ORDER
 from farebox.operators import model, reports
-from farebox.operators.staging import staged_union
+from farebox.operators.staging import staged_union, union_services
 from farebox.plans import ingest
 from farebox.plans.layout import Landing, Warehouse
 from farebox.session import path_exists, remove_own_folder
@@ -31,12 +32,14 @@ from farebox.sources import tables
 
 
 def silver_batch(spark: SparkSession, warehouse: Warehouse, services=("green", "yellow"),
-                 months=None, carry=(), catalog: dict | None = None) -> DataFrame | None:
+                 months=None, carry=None, catalog: dict | None = None) -> DataFrame | None:
     """Staged, aligned union rows of the services' silver (all months, or the
     given (year, month) pairs). A service never ingested is an empty input.
 
     With ``catalog`` (service to registered table name), those services are
     read through their catalog tables by partition values; others by folder.
+    ``carry`` names columns that follow the fact's own; by default all that
+    newer file layouts added.
     """
     silvers = {}
     for s in services:
@@ -52,8 +55,15 @@ def silver_batch(spark: SparkSession, warehouse: Warehouse, services=("green", "
             silvers[s] = silver
     if not silvers:
         return None
-    keep = [c for c in carry if all(c in df.columns for df in silvers.values())]
-    return staged_union(silvers, SERVICES, keep)
+    if carry is None:
+        carry = sorted({c for s, df in silvers.items() for c in added_columns(df, s)})
+    return staged_union(silvers, SERVICES, carry)
+
+
+def added_columns(silver: DataFrame, service: str) -> list[str]:
+    """Silver columns that the service's own layout does not know."""
+    known = {c.lower() for c in SERVICES[service].silver_types} | {"taxi_type", "year", "month"}
+    return [c for c in silver.columns if c.lower() not in known]
 
 
 def fact_rows(union_rows: DataFrame, landing: Landing) -> DataFrame:
@@ -70,7 +80,7 @@ def read_fact(spark: SparkSession, warehouse: Warehouse, merge_schema: bool = Fa
     reading every file footer.
     """
     fact = tables.read_table(spark, warehouse.fact, merge_schema)
-    extra = [c for c in fact.columns if c not in FACT_COLUMNS]
+    extra = [c for c in fact.columns if c not in FACT_COLUMNS] if merge_schema else []
     return fact.select(*FACT_COLUMNS, *extra)
 
 
@@ -90,7 +100,7 @@ def build_fact(spark: SparkSession, landing: Landing, warehouse: Warehouse,
 
 
 def update_fact_months(spark: SparkSession, landing: Landing, warehouse: Warehouse, months,
-                       services=("green", "yellow"), carry=(), catalog: dict | None = None) -> dict:
+                       services=("green", "yellow"), carry=None, catalog: dict | None = None) -> dict:
     """Upsert the unified trips of the given (year, month) pairs on ``trip_id``.
 
     A trip's id fixes its pickup month, so only those months' partitions are
@@ -137,13 +147,29 @@ def refresh_borough_report(spark: SparkSession, warehouse: Warehouse,
 
 def replace_report_months(spark: SparkSession, warehouse: Warehouse, month_starts) -> None:
     """Rewrite the monthly summary and borough report rows of whole months
-    from the stored fact (groups a correction emptied disappear)."""
+    from the stored fact (groups a correction emptied disappear).
+
+    A month that no longer has any row cannot be replaced by a partition of
+    its own; the report is then written anew from the whole fact.
+    """
     fact = tables.read_partitions(spark, warehouse.fact, [{"pickup_month": m} for m in month_starts])
     if fact is None:
         return
     fact = fact.select(*FACT_COLUMNS)
-    tables.replace_partitions(reports.monthly_summary(fact), warehouse.monthly_summary, "report_month")
-    tables.replace_partitions(reports.borough_report(fact), warehouse.borough_report, "report_month")
+    for build, path in ((reports.monthly_summary, warehouse.monthly_summary),
+                        (reports.borough_report, warehouse.borough_report)):
+        rows, staged = tables.stage(spark, build(fact), "report-months")
+        try:
+            left = {str(r[0]) for r in rows.select("report_month").distinct().collect()}
+            emptied = [m for m in month_starts if m not in left
+                       and path_exists(spark, tables.partition_folder(path, {"report_month": m}))]
+            if emptied:
+                build(read_fact(spark, warehouse)).write.mode("overwrite").option(
+                    "partitionOverwriteMode", "static").partitionBy("report_month").parquet(path)
+            else:
+                tables.replace_partitions(rows, path, "report_month")
+        finally:
+            remove_own_folder(spark, staged)
 
 
 def airport_report_view(spark: SparkSession, warehouse: Warehouse,
@@ -214,34 +240,43 @@ def fact_changes(before: DataFrame, batch: DataFrame) -> DataFrame:
 
 def backfill(spark: SparkSession, landing: Landing, warehouse: Warehouse, raw_path: str,
              service: str, months) -> dict:
-    """Reprocess ``service`` for the given (year, month) pairs from the
-    corrected files at ``raw_path``.
+    """Reprocess one service for the given (year, month) pairs from the corrected files at ``raw_path``."""
+    return backfill_services(spark, landing, warehouse, {service: (raw_path, months)})
 
-    Replaces those silver partitions, upserts the months into the fact (other
-    services' rows and trips the correction dropped stay), writes a change log
-    of the fact, then rewrites the touched months of both reports from the
-    stored fact. Months, services and partitions not named stay untouched.
+
+def backfill_services(spark: SparkSession, landing: Landing, warehouse: Warehouse,
+                      corrections: dict, run: str | None = None) -> dict:
+    """Reprocess services from corrected files: ``corrections`` maps each
+    service to the files' path and the (year, month) pairs to take from them.
+
+    Replaces those silver partitions, logs what will change in the fact,
+    upserts the months into the fact (other services' rows and trips the
+    correction dropped stay), then rewrites the touched months of both reports
+    from the stored fact. Months, services and partitions not named stay
+    untouched. The log is written before the fact changes, under ``run`` (a new
+    id by default), so no later run replaces it.
     """
-    for y, m in months:
-        ingest.ingest_month(spark, raw_path, warehouse, service, y, m)
+    unions, named = [], F.lit(False)
+    for service, (raw_path, months) in corrections.items():
+        for y, m in months:
+            ingest.ingest_month(spark, raw_path, warehouse, service, y, m)
+        union = silver_batch(spark, warehouse, (service,), months)
+        if union is not None:
+            unions.append(union)
+        starts = [f"{y:04d}-{m:02d}-01" for y, m in months]
+        named |= (F.col("taxi_type") == service) & F.col("pickup_month").cast("string").isin(starts)
     ingest.register_silver(spark, warehouse, SERVICES)
-    month_starts = [f"{y:04d}-{m:02d}-01" for y, m in months]
-    union = silver_batch(spark, warehouse, (service,), months)
-    batch, batch_path = tables.stage(spark, fact_rows(union, landing), "backfill-batch")
+    if not unions:
+        return {"batch_rows": 0, "kept_rows": 0}
+    month_starts = sorted({f"{y:04d}-{m:02d}-01" for _, months in corrections.values() for y, m in months})
+    batch, batch_path = tables.stage(spark, fact_rows(union_services(*unions), landing), "backfill-batch")
     try:
-        before = tables.read_partitions(spark, warehouse.fact,
-                                        [{"pickup_month": m} for m in month_starts])
-        before = (batch.limit(0) if before is None else before).select(*FACT_COLUMNS)
-        before = before.where(F.col("taxi_type") == service)
-        before, before_path = tables.stage(spark, before, "backfill-before")
-        try:
-            result = tables.upsert(spark, warehouse.fact, batch, ["trip_id"], "pickup_month",
-                                   stage_batch=False)
-            tables.write_month_partition(
-                fact_changes(before, batch).withColumn("pickup_month", X.month_start("pickup_datetime")),
-                warehouse.change_log, ("pickup_month",))
-        finally:
-            remove_own_folder(spark, before_path)
+        before = tables.read_partitions(spark, warehouse.fact, [{"pickup_month": m} for m in month_starts])
+        before = (batch.limit(0) if before is None else before).select(*FACT_COLUMNS).where(named)
+        changes = fact_changes(before, batch).withColumns({
+            "run": F.lit(run or uuid.uuid4().hex), "pickup_month": X.month_start("pickup_datetime")})
+        tables.write_month_partition(changes, warehouse.change_log, ("run", "pickup_month"))
+        result = tables.upsert(spark, warehouse.fact, batch, ["trip_id"], "pickup_month", stage_batch=False)
     finally:
         remove_own_folder(spark, batch_path)
     replace_report_months(spark, warehouse, month_starts)

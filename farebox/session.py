@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    if not root and sc.master.split("[")[0] == "local":
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-checkpoints-"))
         root = sc.getCheckpointDir()
     if not root:

@@ -13,6 +13,9 @@ filters reach the Parquet scan.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,27 +26,32 @@ from farebox.functions.services import (
     PICKUP_CANDIDATES,
     ServiceSpec,
 )
+from farebox.session import list_files
 
 SOURCE_FILE = "source_file"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
-    splits than that (a few large, unsplittable files); a large input,
-    already read in many splits, is returned unchanged, so this never adds a
-    shuffle at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def scan_raw(spark: SparkSession, path: str) -> DataFrame:
+def scan_raw(spark: SparkSession, *path: str) -> DataFrame:
     """Read a raw dataset with the schema its files carry, tagging each row with its file."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(*path)
     if SOURCE_FILE not in df.columns:
         df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-    return spread_small_input(df)
+    return df
+
+
+def scan_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """A raw dataset as one frame per file layout.
+
+    Monthly files delivered over the years differ in columns and types. A
+    folder of such files (named by month) is grouped by the schema each file
+    carries; any other dataset has one layout. Only file footers are read.
+    """
+    monthly = [f for f in list_files(spark, path) if re.search(r"_tripdata_\d{4}-\d{2}\.parquet$", f)]
+    layouts: dict[str, list[str]] = {}
+    for name in monthly:
+        file = f"{path.rstrip('/')}/{name}"
+        layouts.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    return [scan_raw(spark, *files) for files in layouts.values()] or [scan_raw(spark, path)]
 
 
 def month_file_suffix(service: str, year: int, month: int) -> str:
@@ -175,3 +183,11 @@ def silver_rows(raw: DataFrame, spec: ServiceSpec, year: int | None = None,
     df = conform_types(df, spec)
     df = tag_service_and_period(df, year, month)
     return df.drop(SOURCE_FILE)
+
+
+def silver_of_layouts(layouts: list[DataFrame], spec: ServiceSpec, year: int | None = None,
+                      month: int | None = None) -> DataFrame:
+    """Silver rows of every layout in one frame; a column that a layout lacks reads NULL."""
+    parts = [select_file_month(raw, spec.name, year, month) if year else raw for raw in layouts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [silver_rows(raw, spec, year, month) for raw in parts])

@@ -30,9 +30,11 @@ def write_month_partition(batch: DataFrame, path: str,
     """Write ``batch`` into a partitioned folder, replacing only its partitions.
 
     The batch is counted during the write (an observation, not a second pass)
-    and the count is returned. An empty batch replaces no partition, so an
-    empty rerun leaves earlier data in place.
+    and the count is returned. For an empty batch no write is started: earlier
+    data stays, and a table that does not exist yet is not created.
     """
+    if batch.isEmpty():
+        return 0
     obs = Observation("batch")
     observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
     _dynamic_writer(observed, partition_cols).parquet(path)

@@ -1,10 +1,11 @@
 """Structured Streaming over monthly raw files as they land.
 
 * ``start_silver_ingest``: each landed file is ingested like a batch month
-  (in-window rows, canonical names, tags) in ``foreachBatch`` with a
-  partition-scoped overwrite. The file source records processed files in the
-  checkpoint and a replayed micro-batch rewrites the same partitions with the
-  same rows, so every file lands exactly once across stops and restarts.
+  (in-window rows, canonical names, tags) in ``foreachBatch``. A micro-batch
+  is stored as a part of its months under its own id, and those months are
+  rebuilt from all their parts, so a month may arrive in several files. The
+  checkpoint records processed files and a replayed micro-batch replaces its
+  own part, so every file lands exactly once across stops and restarts.
 * ``start_hourly_zone_counts``: tumbling one-hour windows of pickups per
   zone with a lateness bound; a window is appended once the watermark passes
   it. ``hourly_zone_counts`` reads the sink plus the windows still open in
@@ -19,12 +20,14 @@ back), which no session time zone can shift.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.services import SERVICES, TRIP_KEY_REPORT_ORDER, service_spec
-from farebox.operators.staging import align_service_schema, stage_service, union_services
+from farebox.operators.staging import align_service_schema, stage_service
 from farebox.plans.layout import Warehouse
 from farebox.sources import raw as rawsrc
 from farebox.sources import tables
@@ -63,10 +66,15 @@ def start_silver_ingest(spark: SparkSession, landing_dir: str, warehouse: Wareho
     """Ingest every file that has landed (and not been ingested before) into
     the service's silver, then stop; run again as more files land."""
     spec = service_spec(service)
-    target = warehouse.silver(service)
+    target, parts = warehouse.silver(service), warehouse.streamed_parts(service)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.write_month_partition(rawsrc.silver_rows(batch, spec), target)
+        rows = rawsrc.silver_rows(batch, spec).withColumn("batch", F.lit(batch_id))
+        if not tables.write_month_partition(rows, parts, ("year", "month", "batch")):
+            return
+        months = [r.asDict() for r in rows.select("year", "month").distinct().collect()]
+        whole = tables.read_partitions(spark, parts, months).drop("batch")
+        tables.write_month_partition(whole, target)
 
     return (raw_file_stream(spark, landing_dir, files_per_trigger).writeStream
             .foreachBatch(write_batch)
@@ -105,21 +113,22 @@ def hourly_zone_counts(spark: SparkSession, output_path: str, checkpoint: str) -
                        F.col("trips").cast("bigint").alias("trips"))
 
 
-def _staged_stream(spark: SparkSession, landing_dir: str, service: str) -> DataFrame:
+def _staged_stream(spark: SparkSession, landing_dir: str, service: str, lateness: str) -> DataFrame:
+    """One service's staged rows with a watermark of their own, so that a service ahead of the others
+    makes none of their rows late: the query as a whole waits for the slowest."""
     spec = service_spec(service)
     silver = rawsrc.silver_rows(raw_file_stream(spark, landing_dir), spec)
-    return align_service_schema(stage_service(silver, spec), spec)
+    staged = align_service_schema(stage_service(silver, spec), spec)
+    return staged.withColumn("event_time", wall_clock_instant("pickup_datetime")).withWatermark("event_time", lateness)
 
 
 def start_trip_dedup(spark: SparkSession, landing_dirs: dict, output_path: str, checkpoint: str,
                      lateness: str = "1 day") -> StreamingQuery:
     """Staged rows of every service's landed files, one row per trip key."""
-    staged = union_services(*[_staged_stream(spark, d, s) for s, d in landing_dirs.items()
+    staged = reduce(DataFrame.unionByName, [_staged_stream(spark, d, s, lateness) for s, d in landing_dirs.items()
                               if s in SERVICES])
     keys = list(TRIP_KEY_REPORT_ORDER)
-    deduped = (staged.withColumn("event_time", wall_clock_instant("pickup_datetime"))
-               .withWatermark("event_time", lateness)
-               .dropDuplicates(keys + ["event_time"]))
+    deduped = staged.dropDuplicates(keys + ["event_time"])
     out = deduped.select(*keys, "dropoff_datetime", "total_amount")
     return (out.writeStream.outputMode("append").format("parquet")
             .option("path", output_path).option("checkpointLocation", checkpoint)
