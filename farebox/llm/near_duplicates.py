@@ -15,8 +15,6 @@ unconnected afterwards are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +22,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.components import components
 from farebox.llm.corpus import read_table
-from farebox.llm.shingles import mix, shingle_sets
+from farebox.llm.shingles import in_parts, mix, shingle_sets
 from farebox.session import checkpoint_root
 
 BANDS, ROWS = 20, 5
@@ -69,20 +67,8 @@ def _signatures(texts: list[str]) -> pd.DataFrame:
                          "sketch": list(sketch.view(np.int64))})
 
 
-def _in_parts(texts: pd.Series, most_chars: int = 2_000_000) -> Iterator[list[str]]:
-    """Consecutive texts in lists of bounded length."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > most_chars:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    yield part
-
-
 def _signed(texts: pd.Series) -> pd.DataFrame:
-    return pd.concat([_signatures(part) for part in _in_parts(texts)], ignore_index=True)
+    return pd.concat([_signatures(part) for part in in_parts(texts)], ignore_index=True)
 
 
 def _confirmed(percent: int):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,25 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
+def in_parts(texts: Iterable[str], most_chars: int = 2_000_000) -> Iterator[list[str]]:
+    """Consecutive texts in lists of bounded length."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > most_chars:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    yield part
+
+
+def words_of_each(texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """The word hashes of each text, worked out for many texts at once."""
+    for part in in_parts(texts):
+        words, begin = word_hashes(part)
+        yield from (words[a:b] for a, b in zip(begin, begin[1:]))
+
+
 def shingles_in_order(words: np.ndarray) -> np.ndarray:
     """The hash of every run of five words; of all words where there are fewer."""
     if not len(words):
