@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import checkpoint_root
+from farebox.llm.corpus import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,18 +16,17 @@ def components(links: DataFrame) -> DataFrame:
     id. That takes a number of steps logarithmic in the size of the largest
     component. Each step is written to the checkpoint folder.
     """
-    checkpoint_root(links.sparkSession)
     now = (links.filter("a != b")
-           .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
+           .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    now = stored(now, "links")
     state = _state(now)
     while state[0]:
         both = now.unionAll(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         now = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = now.groupBy("a").agg(F.min("b").alias("m"))
-        now = (now.join(least, "a")
-               .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                       F.col("m").alias("b")).distinct().checkpoint())
+        now = stored(now.join(least, "a").select(
+            F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")).distinct(), "links")
         before, state = state, _state(now)
         if before == state:
             break

@@ -6,12 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.session import scratch_folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """The table written as Parquet below the session's checkpoint folder, and read from there."""
+    path = scratch_folder(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def outside_fold(labels: DataFrame, folds: int, held_out: int) -> DataFrame:
     """Label rows that a model may learn from: all but those of the held-out fold."""
     return labels.filter(~in_fold(F.col("doc_id"), folds, held_out))

@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
-from farebox.llm.corpus import read_table
+from farebox.llm.corpus import read_table, stored
 from farebox.llm.shingles import in_parts, mix, shingle_sets
-from farebox.session import checkpoint_root
 
 BANDS, ROWS = 20, 5
 SKETCH_BITS = 512
@@ -99,8 +98,8 @@ def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: i
     sketches = signatures.select("doc_id", "sketch")
     close = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
              .filter(_differing_bits("sketch_a", "sketch_b") <= MOST_BITS).select("a", "b"))
-    return (close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .filter(_confirmed(percent)("text_a", "text_b")).select("a", "b").checkpoint())
+    return stored(close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                  .filter(_confirmed(percent)("text_a", "text_b")).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -115,10 +114,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     count once, rows without a doc_id are left out, other columns are
     ignored, an empty input gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     signature = F.pandas_udf(_signed, _SIGNATURE)
-    signed = texts.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*").checkpoint()
+    signed = stored(texts.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
     # Equal sets are linked at once; one document stands for all of them from here on.
     same = (signed.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")))
     copies = signed.join(same, ["set_a", "set_b"]).filter("doc_id != first_id").select(
@@ -126,7 +124,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     firsts = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    banded = banded.join(shared, "band").checkpoint()
+    banded = stored(banded.join(shared, "band"), "bands")
 
     links = None
     labelled = banded.withColumn("component", F.col("doc_id"))
@@ -156,7 +154,7 @@ def _labelled(banded: DataFrame, groups: DataFrame) -> DataFrame:
              .withColumn("component", F.coalesce("component", "doc_id")))
     split = (every.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("band"))
-    return every.join(split, "band").checkpoint()
+    return stored(every.join(split, "band"), "bands")
 
 
 def _unconnected(labelled: DataFrame, signatures: DataFrame) -> DataFrame:
