@@ -123,15 +123,19 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     firsts = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    banded = stored(banded.join(shared, "band"), "bands")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    banded = banded.join(shared, "band")
+    # How many others a document meets: most for the text that a group's copies were made from.
+    met = banded.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    banded = stored(banded.join(met, "doc_id").select("doc_id", "band", "met"), "bands")
 
     links = None
     labelled = banded.withColumn("component", F.col("doc_id"))
     for turn in range(PIVOT_ROUNDS):
-        # At first all bands of a group agree on one pivot. Later each band takes another one, most often from its
-        # largest component, so that whoever is left meets many members of it.
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("band", "doc_id", F.lit(turn))
+        # At first all bands of a group agree on the pivot in its middle, to which most copies are closer than to one
+        # another. Later each band takes another one, most often from its largest component, so that whoever is left
+        # meets many members of it.
+        order = -F.col("met") if turn == 0 else F.xxhash64("band", "doc_id", F.lit(turn))
         pivots = labelled.groupBy("band").agg(
             F.min(F.struct(order.alias("order"), "component", "doc_id")).alias("pivot"))
         pairs = (labelled.join(pivots, "band").filter(F.col("component") != F.col("pivot.component"))
