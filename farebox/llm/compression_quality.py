@@ -2,8 +2,9 @@
 
 One zstandard dictionary is built from good texts and one from bad ones. A
 text that the good dictionary compresses better than the bad one resembles
-the good texts. The difference of the two sizes, divided by the text's own
-size, is calibrated to a probability.
+the good texts. Texts are compressed in pieces, as a dictionary helps only near
+the start of what is compressed. The difference of the two sizes, divided by
+the text's own size, is calibrated to a probability.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from farebox.llm.corpus import fit_rising, in_fold, labelled_sample, outside_fol
 
 DICTIONARY_BYTES = 112 * 1024
 LEVEL = 3
+PIECE_BYTES = 16 * 1024
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,9 @@ class QualityModel:
         out = np.zeros(len(texts))
         for i, text in enumerate(texts):
             raw = text.encode("utf-8", "replace")
-            if raw:
-                out[i] = (len(bad.compress(raw)) - len(good.compress(raw))) / len(raw)
+            pieces = [raw[k:k + PIECE_BYTES] for k in range(0, len(raw), PIECE_BYTES)]
+            if pieces:
+                out[i] = sum(len(bad.compress(p)) - len(good.compress(p)) for p in pieces) / len(raw)
         return out
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:

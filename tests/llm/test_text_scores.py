@@ -56,3 +56,13 @@ def test_odd_rows(spark, fit, score):
         assert got[0]["score"] == got[1]["score"]
     assert score(docs.limit(0), fit(docs.limit(0), none)).count() == 0
     assert toxicity.without_toxic(docs, fit(docs, none)).count() == len(rows) if fit is toxicity.fit_toxicity else True
+
+
+def test_long_texts_keep_their_quality():
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdefghijklmnop"), 7)) for _ in range(3000)]
+    texts = lambda part, n, size: [" ".join(rng.choice(part, size)) for _ in range(n)]
+    bad, good = words[:1500], words[1500:]
+    model = quality.QualityModel(quality._dictionary(texts(bad, 400, 300)), quality._dictionary(texts(good, 400, 300)))
+    short, long = model.differences(texts(bad, 1, 1500) + texts(bad, 1, 60_000))
+    assert short < 0 and long < short / 2
