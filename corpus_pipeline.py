@@ -15,6 +15,9 @@ from farebox.llm import bpe_encoding, exact_duplicates, near_duplicates, source_
 from farebox.llm.corpus import outside_fold, read_table
 from farebox.session import scratch_folder
 
+#: Documents that share this percentage of their shingles are one for training.
+SIMILAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the weighted lexicon does not reject."""
@@ -29,7 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, percent=SIMILAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

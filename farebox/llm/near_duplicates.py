@@ -15,6 +15,8 @@ unconnected afterwards are compared.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +28,6 @@ from farebox.llm.shingles import in_parts, mix, shingle_sets
 
 BANDS, ROWS = 20, 5
 SKETCH_BITS = 512
-#: Candidates may differ in so many sketch bits. At the similarity asked for, 28 are expected and 58 are five deviations off.
-MOST_BITS = 60
 #: Two texts are near duplicates from this percentage of shared shingles on.
 SIMILAR_PERCENT = 85
 #: Documents that are compared with a group's pivot before the remaining pairs are.
@@ -89,6 +89,15 @@ def _confirmed(percent: int):
     return similar
 
 
+def most_bits(percent: int) -> int:
+    """In how many sketch bits two texts of that similarity may differ: five standard deviations more than expected."""
+    samples, differ = BANDS * ROWS, 1 - percent / 100
+    flips = 2 * samples * differ
+    apart = (1 - 2 / SKETCH_BITS) ** flips
+    variance = 4 * apart ** 2 * samples * differ * (1 - differ) + 2 * flips ** 2 / SKETCH_BITS
+    return math.ceil(SKETCH_BITS / 2 * (1 - apart) + 5 * math.sqrt(variance))
+
+
 def _differing_bits(one: str, two: str) -> Column:
     return F.aggregate(F.zip_with(one, two, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
 
@@ -97,7 +106,7 @@ def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: i
     """The pairs (a, b) that are near duplicates: by their sketches first, then by their full sets."""
     sketches = signatures.select("doc_id", "sketch")
     close = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-             .filter(_differing_bits("sketch_a", "sketch_b") <= MOST_BITS).select("a", "b"))
+             .filter(_differing_bits("sketch_a", "sketch_b") <= most_bits(percent)).select("a", "b"))
     return stored(close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                   .filter(_confirmed(percent)("text_a", "text_b")).select("a", "b"), "links")
 
@@ -143,7 +152,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         found = _links(pairs, firsts, texts, percent)
         links = found if links is None else links.unionAll(found)
         labelled = _labelled(banded, components(links))
-    links = links.unionAll(_links(_unconnected(labelled, firsts), firsts, texts, percent))
+    links = links.unionAll(_links(_unconnected(labelled, firsts, percent), firsts, texts, percent))
 
     groups = components(links.unionAll(copies))
     return (signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -161,7 +170,7 @@ def _labelled(banded: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(every.join(split, "band"), "bands")
 
 
-def _unconnected(labelled: DataFrame, signatures: DataFrame) -> DataFrame:
+def _unconnected(labelled: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a band but no component, and may be similar by their sketches.
 
     A band's largest component is never paired with itself.
@@ -174,7 +183,7 @@ def _unconnected(labelled: DataFrame, signatures: DataFrame) -> DataFrame:
         "band", F.col("doc_id").alias("a"), F.col("component").alias("of"), F.col("sketch").alias("sketch_a"))
     new = (F.col("component") != F.col("of")) & ((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("a")))
     both = rest["band"] == rows["band"]
-    return (rest.join(rows, both & new & (_differing_bits("sketch_a", "sketch") <= MOST_BITS))
+    return (rest.join(rows, both & new & (_differing_bits("sketch_a", "sketch") <= most_bits(percent)))
             .select("a", F.col("doc_id").alias("b")).distinct())
 
 
