@@ -40,14 +40,24 @@ def _cells(docs: DataFrame) -> DataFrame:
 
 
 def capped_shares(cells: DataFrame, dimension: str, ceiling: float) -> DataFrame:
-    """Target shares (value, share): today's, with any above ``ceiling`` lowered to it and the rest raised alike."""
+    """Target shares (value, share): today's, with those above ``ceiling`` lowered to it and the rest raised alike.
+
+    No raised share exceeds the ceiling either. With too few values to meet
+    it, all get the same share.
+    """
     values = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("tokens").alias("tokens"))
-    total = F.col("tokens") / F.lit(values.agg(F.sum("tokens")).first()[0] or 1)
-    values = values.select("value", total.alias("now"), (total > ceiling).alias("over"))
-    sums = values.agg(F.coalesce(F.sum(F.when(F.col("over"), F.col("now"))), F.lit(0.0)), F.count_if("over")).first()
-    rest = 1 - sums[0]
-    raised = (1 - ceiling * sums[1]) / rest if rest > 1e-12 else 1.0
-    return values.select("value", F.when(F.col("over"), ceiling).otherwise(F.col("now") * raised).alias("share"))
+    total, n = values.agg(F.sum("tokens"), F.count("*")).first()
+    ceiling = max(ceiling, 1 / max(n, 1))
+    # No more values than these can reach the ceiling.
+    largest = values.orderBy(F.desc("tokens")).limit(int(1 / ceiling) + 1).collect()
+    lowered, rest = 0, 1.0
+    for row in largest[:n - 1]:
+        share = row["tokens"] / total
+        if share * (1 - ceiling * lowered) <= ceiling * rest:
+            break
+        lowered, rest = lowered + 1, rest - share
+    raised = (1 - ceiling * lowered) / rest
+    return values.select("value", F.least(F.col("tokens") / F.lit(total or 1) * raised, F.lit(ceiling)).alias("share"))
 
 
 def fit_weights(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int = SWEEPS) -> DataFrame:

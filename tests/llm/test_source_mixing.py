@@ -35,3 +35,12 @@ def test_odd_rows(spark):
     assert all(0 <= r["probability"] <= 1 for r in got)
     assert mixing.draw_mix(docs).columns == docs.columns
     assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tokens, ceiling, shares", [
+    ([60, 24, 16], 0.4, [0.4, 0.36, 0.24]), ([60, 24, 10, 6], 0.3, [0.3, 0.3, 0.25, 0.15]),
+    ([60, 24, 16], 0.25, [1 / 3] * 3), ([90, 4, 3, 3], 0.25, [0.25] * 4), ([5], 0.25, [1.0])])
+def test_no_share_exceeds_the_ceiling(spark, tokens, ceiling, shares):
+    cells = spark.createDataFrame([(str(i), n) for i, n in enumerate(tokens)], "source string, tokens long")
+    got = {r["value"]: r["share"] for r in mixing.capped_shares(cells, "source", ceiling).collect()}
+    assert [got[str(i)] for i in range(len(tokens))] == pytest.approx(shares)
