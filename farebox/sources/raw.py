@@ -42,16 +42,24 @@ def scan_raw(spark: SparkSession, *path: str) -> DataFrame:
 def scan_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
     """A raw dataset as one frame per file layout.
 
-    Monthly files delivered over the years differ in columns and types. A
-    folder of such files (named by month) is grouped by the schema each file
-    carries; any other dataset has one layout. Only file footers are read.
+    Monthly files delivered over the years differ in columns and types, so
+    all Parquet files of a folder are grouped by the schema each one carries.
+    A file whose rows do not name their monthly file must be named by month
+    itself; one that is not raises an error. Only file footers are read.
     """
-    monthly = [f for f in list_files(spark, path) if re.search(r"_tripdata_\d{4}-\d{2}\.parquet$", f)]
+    path = path.rstrip("/")
+    names = [f for f in list_files(spark, path) if f.endswith(".parquet") and f[0] not in "._"]
+    files = [path] if not names or names == [path.rsplit("/", 1)[-1]] else [f"{path}/{f}" for f in names]
     layouts: dict[str, list[str]] = {}
-    for name in monthly:
-        file = f"{path.rstrip('/')}/{name}"
-        layouts.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
-    return [scan_raw(spark, *files) for files in layouts.values()] or [scan_raw(spark, path)]
+    unknown = []
+    for file in files:
+        schema = spark.read.parquet(file).schema
+        if SOURCE_FILE not in schema.names and names and not re.search(r"_tripdata_\d{4}-\d{2}", file):
+            unknown.append(file)
+        layouts.setdefault(schema.json(), []).append(file)
+    if unknown:
+        raise ValueError(f"no month in the names of {unknown}")
+    return [scan_raw(spark, *files) for files in layouts.values()]
 
 
 def month_file_suffix(service: str, year: int, month: int) -> str:
@@ -188,6 +196,8 @@ def silver_rows(raw: DataFrame, spec: ServiceSpec, year: int | None = None,
 def silver_of_layouts(layouts: list[DataFrame], spec: ServiceSpec, year: int | None = None,
                       month: int | None = None) -> DataFrame:
     """Silver rows of every layout in one frame; a column that a layout lacks reads NULL."""
-    parts = [select_file_month(raw, spec.name, year, month) if year else raw for raw in layouts]
+    # A month may come in several files, with more after the month in their names.
+    parts = [raw.where(F.col(SOURCE_FILE).contains(f"{spec.name}_tripdata_{year:04d}-{month:02d}")) if year else raw
+             for raw in layouts]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
                   [silver_rows(raw, spec, year, month) for raw in parts])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.functions.services import TRIP_KEY_REPORT_ORDER
@@ -77,6 +78,20 @@ def test_monthly_files_of_both_layouts(spark):
     assert set(months) == {2, 10} and months[2][1] == 0 < months[10][1] <= months[10][0]
 
 
+def test_every_file_of_a_landing_folder_counts(spark):
+    landing, wh, folder = Landing(spark, data_dir(SCALE)), Warehouse.fresh(spark, "parts"), scratch_folder(spark, "files")
+    rows = _month(landing, 2024, 2).drop("source_file").coalesce(1)
+    for name in ("2024-02", "2024-02_part2", "2024-02.snappy"):
+        rows.write.parquet(f"{folder}/yellow_tripdata_{name}.parquet")
+    ingest.ingest_all_months(spark, folder, wh, "yellow")
+    once = rawsrc.filter_literal_month(rows, 2024, 2, "tpep_pickup_datetime").count()
+    assert tables.read_table(spark, wh.silver("yellow")).count() == 3 * once > 0
+    assert ingest.ingest_month(spark, folder, Warehouse.fresh(spark, "month"), "yellow", 2024, 2) == 3 * once
+    rows.write.parquet(f"{folder}/late.parquet")
+    with pytest.raises(ValueError, match="late.parquet"):
+        ingest.ingest_all_months(spark, folder, wh, "yellow")
+
+
 def test_backfills_of_both_services_keep_the_log_and_the_new_fee(spark):
     landing, wh = Landing(spark, data_dir(SCALE)), Warehouse.fresh(spark, "backfills")
     for s in ("yellow", "green"):
