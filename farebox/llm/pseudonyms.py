@@ -1,7 +1,9 @@
 """Pseudonyms for personal data that keep their format.
 
-Card and telephone numbers, addresses of mail and machines, dates and access
-keys are found by pattern and validated. Each value is replaced by another of
+Card, account (IBAN) and telephone numbers, US and British national insurance
+numbers, addresses of mail and machines, dates and access keys are found by
+pattern and validated. Names, postal addresses and other countries' id numbers
+are not looked for. Each value is replaced by another of
 the same format through a keyed Feistel permutation: equal values get equal
 pseudonyms in every document, different ones stay different, and nothing can
 be traced back without the key. All of it is SQL expressions, text by text.
@@ -18,14 +20,31 @@ from farebox.llm.corpus import read_table
 DEFAULT_KEY = "farebox"
 ROUNDS = 8
 
+#: Countries by the length of their IBANs.
+_IBANS = {15: "NO", 16: "BE", 18: "DK|FO|FI|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|XK|LT|LU", 21: "HR|LV|LI|CH",
+          22: "BH|BG|CR|GE|DE|IE|ME|RS|GB|VA", 23: "GI|IQ|IL|TL|AE", 24: "AD|CZ|MD|PK|RO|SA|SK|ES|SE|TN|VG",
+          25: "LY|PT|ST", 26: "IS|TR", 27: "FR|GR|IT|MR|MC|SM", 28: "AL|AZ|BY|CY|DO|SV|GT|HU|LB|PL",
+          29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC"}
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = "(?:" + "|".join(m if len(m) == 3 else f"{m[:3]}(?:{m[3:]})?" for m in _MONTHS) + ")"
+_YEAR = r"(?:19|20)\d\d"
+_CALLING_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: What each kind of value looks like; the first that fits a place in the text counts.
 PATTERNS = {
     "mail": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "machine": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
+    "day": r"(?<![\w/.-])(?:" + "|".join(rf"\d{{1,2}}{c}\d{{1,2}}{c}{_YEAR}" for c in ("/", r"\.", "-")) + r")(?![\w/-]|\.\d)",
+    "named day": rf"(?<![\w.-])(?:\d{{1,2}} {_MONTH} {_YEAR}|{_MONTH} \d{{1,2}},? {_YEAR})(?!\w)",
+    "iban": r"(?<!\w)(?:" + "|".join(rf"(?:{c})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in _IBANS.items()) + r")(?!\w)",
+    "social": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
+    "insurance": r"(?<!\w)[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z] ?\d\d ?\d\d ?\d\d ?[A-D](?!\w)",
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+             r"|(?<![\w+])\+[1-9](?:[ .()-]{0,2}\d){7,12}(?!\d)|(?<![\w+.,/=-])[2-9]\d{9}(?![\w/-]|[.,]\d)",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
-    "key": r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])|(?<=password=)[^\s\"']+|(?<=token = \")[^\s\"]+",
+    "key": r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])|(?<=password=)[^\s\"']+"
+           r"|(?<=(?:password|passwd|secret|token|api[_-]?key) {0,1}[=:] {0,1}[\"'])[^\s\"']+",
 }
 _ANY = "|".join(PATTERNS.values())
 _FIRST_DAY = "1900-01-01"
@@ -108,14 +127,88 @@ def _date(value: Column, key: str) -> Column:
     return F.coalesce(new.cast("string"), value)
 
 
+def _other_day(day: Column, key: str, alike) -> Column:
+    """Another date for which ``alike`` holds as it does for ``day``: the permutation is repeated until it is met."""
+    at = lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), n.cast("int"))
+    step = lambda s: _with(_permute_number(s["n"], key, 300, 250).cast("long"),
+                           lambda n: F.struct(n.alias("n"), alike(at(n)).alias("met")))
+    start = F.struct(F.date_diff(day, F.lit(_FIRST_DAY).cast("date")).cast("long").alias("n"), F.lit(False).alias("met"))
+    return at(F.aggregate(F.sequence(F.lit(1), F.lit(64)), start, lambda s, _: F.when(s["met"], s).otherwise(step(s)))["n"])
+
+
+def _day(value: Column, key: str) -> Column:
+    """Dates in numbers, day or month first. Where both may be meant, both may be in the pseudonym."""
+    parts = F.transform(F.split(value, "[/.-]"), lambda p: p.cast("int"))
+    sign, day_first, clear = F.regexp_extract(value, "[/.-]", 0), parts[0] > 12, F.greatest(parts[0], parts[1]) > 12
+    day = F.try_to_date(F.concat_ws("-", parts[2], F.when(day_first, parts[1]).otherwise(parts[0]),
+                                    F.when(day_first, parts[0]).otherwise(parts[1])), "yyyy-M-d")
+    short = value.rlike(r"(?:^|[/.-])\d[/.-]")
+    shown = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+    new = _with(_other_day(day, key, lambda d: (F.dayofmonth(d) > 12) == clear), lambda d: F.concat(
+        F.when(day_first, shown(F.dayofmonth(d))).otherwise(shown(F.month(d))), sign,
+        F.when(day_first, shown(F.month(d))).otherwise(shown(F.dayofmonth(d))), sign, F.year(d).cast("string")))
+    return F.when(day.isNotNull(), new).otherwise(value)
+
+
+def _named_day(value: Column, key: str) -> Column:
+    """Dates with the month's name, in full or by three letters."""
+    name, number = F.regexp_extract(value, "[A-Za-z]+", 0), F.regexp_extract(value, r"\d+", 0)
+    names = F.array(*[F.lit(m) for m in _MONTHS])
+    month = F.array_position(F.transform(names, lambda m: F.substr(m, F.lit(1), F.lit(3))), F.substr(name, F.lit(1), F.lit(3)))
+    first = value.rlike(r"^\d")
+    day = F.try_to_date(F.concat_ws("-", F.substr(value, F.length(value) - 3), month, number), "yyyy-M-d")
+
+    def shown(d):
+        new = F.element_at(names, F.month(d))
+        new = F.when((F.length(name) == 3) & (name != "May"), F.substr(new, F.lit(1), F.lit(3))).otherwise(new)
+        of_month, year = F.dayofmonth(d).cast("string"), F.year(d).cast("string")
+        return F.when(first, F.concat_ws(" ", of_month, new, year)).otherwise(
+            F.concat(new, F.lit(" "), of_month, F.when(value.contains(","), ", ").otherwise(" "), year))
+
+    return F.when(day.isNotNull(), _with(_other_day(day, key, lambda d: F.lit(True)), shown)).otherwise(value)
+
+
+def _remainder(account: Column) -> Column:
+    """Letters and digits as one number (A is 10, Z is 35), modulo 97."""
+    return F.aggregate(F.filter(F.split(account, ""), lambda c: c.rlike("^[A-Z0-9]$")), F.lit(0), lambda r, c: F.when(
+        c.rlike("[0-9]"), (r * 10 + F.ascii(c) - 48) % 97).otherwise((r * 100 + F.ascii(c) - 55) % 97))
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The account is permuted within its country and gets its new check digits."""
+    country, account = F.substr(value, F.lit(1), F.lit(2)), F.substr(value, F.lit(5))
+    new = _with(permute_characters(account, key), lambda a: F.concat(
+        country, F.lpad((98 - _remainder(F.concat(a, country, F.lit("00")))).cast("string"), 2, "0"), a))
+    return F.when(_remainder(F.concat(account, F.substr(value, F.lit(1), F.lit(4)))) == 1, new).otherwise(value)
+
+
+def _social(value: Column, key: str) -> Column:
+    """Permuted among the numbers that can be given out: no part is all zeros, none begins with 666 or 9."""
+    parts = F.transform(F.split(value, "-"), lambda p: p.cast("long"))
+    area = parts[0] - F.when(parts[0] > 666, 2).otherwise(1)
+    number = area * (99 * 9999) + (parts[1] - 1) * 9999 + parts[2] - 1
+    padded = lambda n, size: F.lpad(n.cast("long").cast("string"), size, "0")
+
+    def shown(n):
+        area = F.floor(n / (99 * 9999)) + 1
+        return F.concat_ws("-", padded(area + F.when(area >= 666, 1).otherwise(0), 3),
+                           padded(F.floor(n / 9999) % 99 + 1, 2), padded(n % 9999 + 1, 4))
+
+    return _with(_permute_number(number, key, 898, 99 * 9999), shown)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The value's pseudonym; a value that fails its format's check stays."""
     fits = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
-    kept = F.regexp_extract(value, r"^\+\d+", 0)
+    kept = F.regexp_extract(value, _CALLING_CODE, 0)
     ending = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)
     return (F.when(fits("mail"), F.concat(permute_characters(
                 F.substr(value, F.lit(1), F.length(value) - F.length(ending)), key), ending))
             .when(fits("machine"), _machine(value, key)).when(fits("date"), _date(value, key))
+            .when(fits("day"), _day(value, key)).when(fits("named day"), _named_day(value, key))
+            .when(fits("iban"), _iban(value, key)).when(fits("social"), _social(value, key))
+            .when(fits("insurance"), F.concat(F.substr(value, F.lit(1), F.lit(2)), permute_characters(
+                F.substr(value, F.lit(3), F.length(value) - 3), key), F.substr(value, F.length(value))))
             .when(fits("phone"), F.concat(kept, permute_characters(F.substr(value, F.length(kept) + 1), key)))
             .when(fits("card"), _card(value, key)).otherwise(permute_characters(value, key)))
 
