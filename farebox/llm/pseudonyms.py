@@ -44,7 +44,7 @@ PATTERNS = {
              r"|(?<![\w+])\+[1-9](?:[ .()-]{0,2}\d){7,12}(?!\d)|(?<![\w+.,/=-])[2-9]\d{9}(?![\w/-]|[.,]\d)",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "key": r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])|(?<=password=)[^\s\"']+"
-           r"|(?<=(?:password|passwd|secret|token|api[_-]?key) {0,1}[=:] {0,1}[\"'])[^\s\"']+",
+           r"|(?<=[\"'])(?<=(?:password|passwd|secret|token|api[_-]?key) {0,1}[=:] {0,1}[\"'])[^\s\"']+",
 }
 _ANY = "|".join(PATTERNS.values())
 _FIRST_DAY = "1900-01-01"
