@@ -147,12 +147,9 @@ def refresh_borough_report(spark: SparkSession, warehouse: Warehouse,
 
 def replace_report_months(spark: SparkSession, warehouse: Warehouse, month_starts) -> None:
     """Rewrite the monthly summary and borough report rows of whole months
-    from the stored fact (groups a correction emptied disappear).
-
-    A month that no longer has any row cannot be replaced by a partition of
-    its own; the report is then written anew from the whole fact.
-    """
-    fact = tables.read_partitions(spark, warehouse.fact, [{"pickup_month": m} for m in month_starts])
+    from the stored fact (groups a correction emptied disappear, and so do all
+    rows of a month in which no trip counts any more)."""
+    fact = tables.read_current(spark, warehouse.fact, [{"pickup_month": m} for m in month_starts])
     if fact is None:
         return
     fact = fact.select(*FACT_COLUMNS)
@@ -160,14 +157,11 @@ def replace_report_months(spark: SparkSession, warehouse: Warehouse, month_start
                         (reports.borough_report, warehouse.borough_report)):
         rows, staged = tables.stage(spark, build(fact), "report-months")
         try:
+            tables.replace_partitions(rows, path, "report_month")
             left = {str(r[0]) for r in rows.select("report_month").distinct().collect()}
-            emptied = [m for m in month_starts if m not in left
-                       and path_exists(spark, tables.partition_folder(path, {"report_month": m}))]
-            if emptied:
-                build(read_fact(spark, warehouse)).write.mode("overwrite").option(
-                    "partitionOverwriteMode", "static").partitionBy("report_month").parquet(path)
-            else:
-                tables.replace_partitions(rows, path, "report_month")
+            for month in set(month_starts) - left:
+                if path_exists(spark, tables.partition_folder(path, {"report_month": month})):
+                    tables.empty_partition(spark, path, {"report_month": month})
         finally:
             remove_own_folder(spark, staged)
 
@@ -271,7 +265,7 @@ def backfill_services(spark: SparkSession, landing: Landing, warehouse: Warehous
     month_starts = sorted({f"{y:04d}-{m:02d}-01" for _, months in corrections.values() for y, m in months})
     batch, batch_path = tables.stage(spark, fact_rows(union_services(*unions), landing), "backfill-batch")
     try:
-        before = tables.read_partitions(spark, warehouse.fact, [{"pickup_month": m} for m in month_starts])
+        before = tables.read_current(spark, warehouse.fact, [{"pickup_month": m} for m in month_starts])
         before = (batch.limit(0) if before is None else before).select(*FACT_COLUMNS).where(named)
         changes = fact_changes(before, batch).withColumns({
             "run": F.lit(run or uuid.uuid4().hex), "pickup_month": X.month_start("pickup_datetime")})

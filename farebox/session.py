@@ -55,6 +55,26 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place that does not exist yet."""
+    fs, from_path = _fs_path(spark, source)
+    _, to_path = _fs_path(spark, target)
+    fs.mkdirs(to_path.getParent())
+    if not fs.rename(from_path, to_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file with ASCII text; it appears only when it is complete."""
+    fs, hpath = _fs_path(spark, path)
+    _, unfinished = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(unfinished, True)
+    out.writeBytes(text)
+    out.close()
+    if not fs.rename(unfinished, hpath):
+        raise OSError(f"cannot create {path}")
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (sorted)."""
     fs, hpath = _fs_path(spark, path)

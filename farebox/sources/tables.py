@@ -1,11 +1,11 @@
 """Stored tables: partition-scoped writes, upserts, catalog registration.
 
 Tables are plain Parquet folders partitioned by a month column. Every write
-uses dynamic partition overwrite, so it replaces exactly the partitions its
-batch holds and nothing else; an empty batch therefore replaces nothing.
-Upserts read only the partitions the batch touches (a literal partition
-filter built from the batch's own partition values), drop the rows the batch
-replaces and rewrite those partitions. A batch is staged once in the shared checkpoint
+replaces exactly the partitions its batch holds and nothing else; an empty
+batch therefore replaces nothing. ``commits`` makes sure that a write which
+stops half-way can be completed. Upserts read only the partitions the batch
+touches (the folders of the batch's own partition values), drop the rows the
+batch replaces and rewrite those partitions. A batch is staged once in the shared checkpoint
 folder first, which cuts its lineage and lets every later step reuse it.
 """
 
@@ -17,28 +17,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.session import path_exists, remove_own_folder, scratch_folder
-
-
-def _dynamic_writer(df: DataFrame, partition_cols):
-    return (df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols))
+from farebox.sources import commits
 
 
 def write_month_partition(batch: DataFrame, path: str,
-                          partition_cols=("year", "month")) -> int:
+                          partition_cols=("year", "month"), name: str | None = None) -> int:
     """Write ``batch`` into a partitioned folder, replacing only its partitions.
 
-    The batch is counted during the write (an observation, not a second pass)
-    and the count is returned. For an empty batch no write is started: earlier
-    data stays, and a table that does not exist yet is not created.
+    The batch is counted during the write, its plan runs once, and the count
+    is returned. For an empty batch earlier data stays, and a table that does
+    not exist yet is not created. A write with a ``name`` takes place once,
+    however often it is repeated.
     """
-    if batch.isEmpty():
-        return 0
-    obs = Observation("batch")
-    observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _dynamic_writer(observed, partition_cols).parquet(path)
-    return int(obs.get["rows"])
+    return commits.replace_partitions(batch, path, partition_cols, name)
 
 
 def skip_empty_batch(batch: DataFrame, path: str, partition_cols=("year", "month")) -> int:
@@ -59,7 +50,7 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
 
 def partition_folder(path: str, spec: dict) -> str:
     """Folder of one partition, e.g. ``{path}/year=2024/month=2``."""
-    return path.rstrip("/") + "".join(f"/{k}={v}" for k, v in spec.items())
+    return path.rstrip("/") + "".join(f"/{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in spec.items())
 
 
 def read_partitions(spark: SparkSession, path: str, specs, merge_schema: bool = True) -> DataFrame | None:
@@ -74,6 +65,12 @@ def read_partitions(spark: SparkSession, path: str, specs, merge_schema: bool =
             .parquet(*present))
 
 
+def read_current(spark: SparkSession, path: str, specs, merge_schema: bool = True) -> DataFrame | None:
+    """``read_partitions`` for a job that will replace them: interrupted writes to them are completed first."""
+    commits.recover(spark, path, [partition_folder("", spec).lstrip("/") for spec in specs])
+    return read_partitions(spark, path, specs, merge_schema)
+
+
 def stage(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Materialize ``df`` as Parquet under the shared checkpoint folder and read it back."""
     where = scratch_folder(spark, label)
@@ -104,15 +101,11 @@ def upsert(spark: SparkSession, target_path: str, batch: DataFrame, keys, partit
     else:
         staged, staged_path = batch, None
     try:
-        if not path_exists(spark, target_path):
-            written = write_month_partition(staged, target_path, (partition_col,))
-            return {"batch_rows": written, "kept_rows": 0}
         # The batch's distinct partition values (one per touched month, read
         # from the staged copy): only those folders of the stored table are
         # listed and read, however long its history.
-        touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
-        in_touched = read_partitions(spark, target_path, [{partition_col: v} for v in touched],
-                                     merge_schema)
+        touched = [{partition_col: r[0]} for r in staged.select(partition_col).distinct().collect()]
+        in_touched = read_current(spark, target_path, touched, merge_schema)
         if in_touched is None:
             written = write_month_partition(staged, target_path, (partition_col,))
             return {"batch_rows": written, "kept_rows": 0}
@@ -138,6 +131,13 @@ def replace_partitions(batch: DataFrame, path: str, partition_col: str) -> int:
     return write_month_partition(batch, path, (partition_col,))
 
 
+def empty_partition(spark: SparkSession, path: str, spec: dict) -> None:
+    """Leave a partition without rows. Its folder stays, with one file that holds the schema alone."""
+    folder = partition_folder(path, spec)
+    schema = spark.read.parquet(folder).schema
+    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
 def register_external_table(spark: SparkSession, database: str, table: str, path: str,
                             database_location: str | None = None) -> str:
     """(Re)create an unmanaged Parquet table over ``path`` with its partitions discovered.

@@ -84,9 +84,9 @@ def test_upsert_reads_only_touched_partitions(spark, monkeypatch):
     seen = []
     real_write = tables.write_month_partition
 
-    def spy(df, path, cols=("year", "month")):
+    def spy(df, path, cols=("year", "month"), name=None):
         seen.append(plan_of(df))
-        return real_write(df, path, cols)
+        return real_write(df, path, cols, name)
 
     monkeypatch.setattr(tables, "write_month_partition", spy)
     refresh.update_fact_months(spark, landing, wh, [(2024, 2)])
