@@ -22,6 +22,8 @@ CANONICAL_RENAMES = {
 # Time columns, in order of preference.
 PICKUP_CANDIDATES = ("lpep_pickup_datetime", "tpep_pickup_datetime")
 DROPOFF_CANDIDATES = ("lpep_dropoff_datetime", "tpep_dropoff_datetime")
+# Whose files have which of them.
+SERVICE_BY_PICKUP = {"lpep_pickup_datetime": "green", "tpep_pickup_datetime": "yellow"}
 
 # Silver types of the columns every service shares (canonical names).
 _SHARED_SILVER_TYPES = {

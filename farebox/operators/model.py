@@ -50,9 +50,12 @@ def dedup_order(columns) -> list:
 def dedup_trips(trips: DataFrame, key=TRIP_KEY) -> DataFrame:
     """Keep one row per trip key: the earliest drop-off, then a fixed tie-break.
 
-    The choice depends only on the rows' values, never on their order.
+    The choice depends only on the rows' values, never on their order. The
+    key fixes the pickup month, which is named too, so that Spark can push a
+    filter on months below the deduplication.
     """
-    w = Window.partitionBy(*key).orderBy(*dedup_order(trips.columns))
+    month = [c for c in ("pickup_month",) if c in trips.columns]
+    w = Window.partitionBy(*key, *month).orderBy(*dedup_order(trips.columns))
     return (trips.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 

@@ -33,10 +33,12 @@ def filter_high_water_mark(fact: DataFrame, report: DataFrame,
     """Fact rows from the report's latest month onward.
 
     The latest month is an uncorrelated scalar subquery, so it is evaluated
-    once and prunes the fact's ``pickup_month`` partitions.
+    once and prunes the fact's ``pickup_month`` partitions. The same bound on
+    the pickup time reaches the raw scan of a fact that is not stored, below
+    its deduplication.
     """
     latest = report.select(F.max(month_col)).scalar()
-    return fact.where(F.col("pickup_month") >= latest)
+    return fact.where((F.col("pickup_month") >= latest) & (F.col("pickup_datetime") >= latest.cast("timestamp_ntz")))
 
 
 def filter_pickup_months(fact: DataFrame, months) -> DataFrame:
@@ -92,3 +94,11 @@ def airport_report(fact: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("airport_trips"),
                  F.avg("creditcard_tip_amount").alias("avg_tips"),
                  F.avg("trip_distance").alias("avg_distance")))
+
+
+def airport_report_sql(fact: str) -> str:
+    """``airport_report`` over a catalog table, as the text that a lasting view needs."""
+    return f"""SELECT pickup_month, dropoff_zone, sum(total_amount) AS airport_total_amount,
+       sum(fare_amount) AS airport_net_fare, count(1) AS airport_trips,
+       avg(creditcard_tip_amount) AS avg_tips, avg(trip_distance) AS avg_distance
+FROM {fact} WHERE airport_fee > 0 AND NOT isnan(airport_fee) GROUP BY pickup_month, dropoff_zone"""

@@ -8,6 +8,8 @@ exactly that month.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,30 +21,38 @@ from farebox.sources import raw as rawsrc
 from farebox.sources import tables
 
 
-def ingest_month(spark: SparkSession, raw_path: str, warehouse: Warehouse, service: str,
+def _existing(spark: SparkSession, raw_path: str | Iterable[str]) -> list[str]:
+    return [p for p in ([raw_path] if isinstance(raw_path, str) else raw_path) if path_exists(spark, p)]
+
+
+def ingest_month(spark: SparkSession, raw_path: str | Iterable[str], warehouse: Warehouse, service: str,
                  year: int, month: int) -> int:
     """Land one service's file for one month; returns the rows written.
 
+    ``raw_path`` is one dataset or several, whose files may differ in layout;
+    files named after other months are not opened.
+
     Rows outside the month drop, names and types become canonical and the
     rows are tagged with service and period. Only partition (year, month) is
     replaced; an empty batch (or a missing file) writes nothing.
     """
-    if not path_exists(spark, raw_path):
+    paths = _existing(spark, raw_path)
+    if not paths:
         return 0
-    layouts = rawsrc.scan_layouts(spark, raw_path)
+    layouts = rawsrc.scan_layouts(spark, *paths, year=year, month=month)
     batch = rawsrc.silver_of_layouts(layouts, service_spec(service), year, month)
     return tables.write_month_partition(batch, warehouse.silver(service))
 
 
-def ingest_all_months(spark: SparkSession, raw_path: str, warehouse: Warehouse,
+def ingest_all_months(spark: SparkSession, raw_path: str | Iterable[str], warehouse: Warehouse,
                       service: str) -> int:
-    """Land every file month of a raw dataset in one pass.
+    """Land every file month of a raw dataset, or of several, in one pass.
 
     Each row is judged against its own file's month, so this equals running
     ``ingest_month`` for every month, in any order. Partitions for months the
     dataset holds are replaced; others stay.
     """
-    batch = rawsrc.silver_of_layouts(rawsrc.scan_layouts(spark, raw_path), service_spec(service))
+    batch = rawsrc.silver_of_layouts(rawsrc.scan_layouts(spark, *_existing(spark, raw_path)), service_spec(service))
     return tables.write_month_partition(batch, warehouse.silver(service))
 
 

@@ -89,9 +89,6 @@ class Warehouse:
     def rerouted_silver(self, service: str) -> str:
         return f"{self.root}/silver_by_pickup/{service}"
 
-    def streamed_parts(self, service: str) -> str:
-        return f"{self.root}/silver_parts/{service}"
-
     def quarantine(self, service: str) -> str:
         return f"{self.root}/quarantine/{service}"
 

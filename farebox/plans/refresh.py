@@ -10,7 +10,10 @@
   as named steps; every step is idempotent, so a run stopped after any step
   is finished by running it again from the start.
 * ``backfill`` reprocesses chosen services and months from corrected files
-  and records what changed in the fact.
+  and records what changed in the fact; ``purge_withdrawn`` then removes the
+  trips that those files no longer contain.
+* ``merge_arrivals`` brings rows that arrive in any order into the fact.
+* ``publish`` offers the fact and the reports to readers by name.
 """
 
 from __future__ import annotations
@@ -113,6 +116,25 @@ def update_fact_months(spark: SparkSession, landing: Landing, warehouse: Warehou
                          "pickup_month")
 
 
+def merge_arrivals(spark: SparkSession, landing: Landing, warehouse: Warehouse, union_rows: DataFrame) -> list[str]:
+    """Bring newly arrived staged rows into the fact; the pickup months they touch.
+
+    Of all rows of a trip key, stored or new, the one stays that deduplication
+    keeps, so a late arrival can replace a stored row. Rows that were merged
+    before change nothing, and neither does the order of arrival.
+    """
+    rows, staged = tables.stage(spark, fact_rows(union_rows, landing), "arrivals")
+    try:
+        months = sorted(str(r[0]) for r in rows.select("pickup_month").distinct().collect())
+        stored = tables.read_current(spark, warehouse.fact, [{"pickup_month": m} for m in months])
+        if stored is not None:
+            rows = stored.unionByName(rows, allowMissingColumns=True)
+        tables.write_month_partition(model.dedup_trips(rows), warehouse.fact, ("pickup_month",))
+        return months
+    finally:
+        remove_own_folder(spark, staged)
+
+
 def refresh_monthly_summary(spark: SparkSession, warehouse: Warehouse, month_number: int) -> None:
     """Recompute the summary for pickups of one month number (any year) and
     upsert it on (report_month, taxi_type); the first run builds it whole."""
@@ -176,18 +198,20 @@ MONTHLY_RUN_STEPS = ("ingest", "register", "fact", "monthly_summary", "borough_r
 
 
 def monthly_run(spark: SparkSession, landing: Landing, warehouse: Warehouse, year: int, month: int,
-                services=("yellow", "green"), steps=MONTHLY_RUN_STEPS) -> dict:
+                services=("yellow", "green"), steps=MONTHLY_RUN_STEPS, raw_paths: dict | None = None) -> dict:
     """The scheduled monthly job, as named, idempotent steps.
 
     ingest each service's file for the month (a missing file is empty input)
     -> register silver tables -> upsert the month into the fact -> refresh
     the monthly summary and the borough report -> serve the airport report.
     ``steps`` runs a prefix or subset (an operator resuming by hand); running
-    all steps again after a stop yields the uninterrupted result.
+    all steps again after a stop yields the uninterrupted result. Tables that
+    ``publish`` has put into the catalog show the new month as well.
+    ``raw_paths`` names other datasets of a service than the landing folder's.
     """
-    done = {}
+    done, raw_paths = {}, raw_paths or {}
     if "ingest" in steps:
-        done["ingest"] = {s: ingest.ingest_month(spark, landing.raw_path(s), warehouse, s, year, month)
+        done["ingest"] = {s: ingest.ingest_month(spark, raw_paths.get(s, landing.raw_path(s)), warehouse, s, year, month)
                           for s in services}
     if "register" in steps:
         done["register"] = ingest.register_silver(spark, warehouse, SERVICES)
@@ -204,9 +228,84 @@ def monthly_run(spark: SparkSession, landing: Landing, warehouse: Warehouse, yea
     if "airport_report" in steps:
         airport_report_view(spark, warehouse)
         done["airport_report"] = True
+    show_new_partitions(spark, warehouse)
     return done
 
 
+def purge_withdrawn(spark: SparkSession, warehouse: Warehouse, months: dict, run: str | None = None) -> int:
+    """Remove trips that the files now valid no longer contain; the number of trips removed.
+
+    ``months`` maps each corrected service to its (year, month) pairs, whose
+    corrected files are in silver by now. A stored trip of theirs is withdrawn
+    when no staged silver row of its service and month has its key. Other
+    services' trips stay, and so do months that silver does not hold. Removed
+    trips are logged, then both reports are rewritten for all named months, so
+    a purge that stopped is finished by running it again.
+    """
+    valid, named, specs = [], F.lit(False), set()
+    for service, pairs in months.items():
+        held = [(y, m) for y, m in pairs if tables.read_current(spark, warehouse.silver(service), [{"year": y, "month": m}])]
+        if held:
+            silver = tables.read_partitions(spark, warehouse.silver(service), [{"year": y, "month": m} for y, m in held])
+            valid.append(model.with_trip_id(staged_union({service: silver}, SERVICES)).select("trip_id"))
+            starts = [f"{y:04d}-{m:02d}-01" for y, m in held]
+            named |= (F.col("taxi_type") == service) & F.col("pickup_month").cast("string").isin(starts)
+            specs |= set(starts)
+    fact = tables.read_current(spark, warehouse.fact, [{"pickup_month": s} for s in sorted(specs)])
+    if fact is None:
+        return 0
+    withdrawn, staged = tables.stage(spark, fact.where(named).join(
+        reduce(DataFrame.unionAll, valid), "trip_id", "left_anti"), "withdrawn")
+    try:
+        gone = {str(r[0]): r[1] for r in withdrawn.groupBy("pickup_month").count().collect()}
+        if gone:
+            log_changes(withdrawn.select(*TRIP_KEY_REPORT_ORDER, F.lit("withdrawn").alias("change"), F.col(
+                "total_amount").alias("old_total_amount"), F.lit(None).cast("double").alias("new_total_amount")), warehouse, run)
+            stored = tables.read_partitions(spark, warehouse.fact, [{"pickup_month": m} for m in sorted(gone)])
+            emptied = [str(r[0]) for r in stored.groupBy("pickup_month").count().collect() if r[1] == gone[str(r[0])]]
+            tables.replace_partitions(stored.join(withdrawn.select("trip_id"), "trip_id", "left_anti"), warehouse.fact, "pickup_month")
+            for month in emptied:
+                tables.empty_partition(spark, warehouse.fact, {"pickup_month": month})
+        replace_report_months(spark, warehouse, sorted(specs))
+        return sum(gone.values())
+    finally:
+        remove_own_folder(spark, staged)
+
+
+#: Catalog names of the relations that ``publish`` offers to readers.
+FACT_TABLE, SUMMARY_TABLE, BOROUGH_TABLE = "fct_taxi_trips", "rpt_monthly_summary", "borough"
+AIRPORT_VIEW, ZONE_VIEW = "airport_fee", "dim_zone"
+
+
+def _published(warehouse: Warehouse) -> dict:
+    return {FACT_TABLE: warehouse.fact, SUMMARY_TABLE: warehouse.monthly_summary, BOROUGH_TABLE: warehouse.borough_report}
+
+
+def publish(spark: SparkSession, landing: Landing, warehouse: Warehouse) -> list[str]:
+    """Offer the fact, the zone dimension and the three reports under fixed names in the catalog.
+
+    The fact and the stored reports are tables over their folders; the airport
+    report and the zone dimension are views, computed from the stored data
+    whenever they are read. Publishing again replaces the definitions only.
+    Returns the qualified names.
+    """
+    for name, path in _published(warehouse).items():
+        tables.register_external_table(spark, warehouse.database, name, path, warehouse.catalog_location)
+    db = f"`{warehouse.database}`"
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{AIRPORT_VIEW} AS {reports.airport_report_sql(f'{db}.{FACT_TABLE}')}")
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{ZONE_VIEW} AS SELECT CAST(locationid AS BIGINT) AS location_id, borough, zone, "
+              f"service_zone FROM parquet.`{landing.path('taxi_zones')}`")
+    return [f"{warehouse.database}.{n}" for n in (*_published(warehouse), AIRPORT_VIEW, ZONE_VIEW)]
+
+
+def show_new_partitions(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Let published tables show months that were stored since they were published."""
+    for name in _published(warehouse):
+        if spark.catalog.tableExists(f"{warehouse.database}.{name}"):
+            spark.catalog.recoverPartitions(f"{warehouse.database}.{name}")
+            spark.catalog.refreshTable(f"{warehouse.database}.{name}")
+
+
 CHANGE_LOG_COLUMNS = (*TRIP_KEY_REPORT_ORDER, "change", "old_total_amount", "new_total_amount")
 
 
@@ -232,6 +331,13 @@ def fact_changes(before: DataFrame, batch: DataFrame) -> DataFrame:
                     old_total.alias("old_total_amount"), new_total.alias("new_total_amount")))
 
 
+def log_changes(changes: DataFrame, warehouse: Warehouse, run: str | None = None) -> None:
+    """Add changes of the fact to the log, under ``run`` (a new id by default), so that no later run replaces them."""
+    tables.write_month_partition(changes.withColumns({
+        "run": F.lit(run or f"run-{uuid.uuid4().hex}"), "pickup_month": X.month_start("pickup_datetime")}),
+        warehouse.change_log, ("run", "pickup_month"))
+
+
 def backfill(spark: SparkSession, landing: Landing, warehouse: Warehouse, raw_path: str,
              service: str, months) -> dict:
     """Reprocess one service for the given (year, month) pairs from the corrected files at ``raw_path``."""
@@ -267,9 +373,7 @@ def backfill_services(spark: SparkSession, landing: Landing, warehouse: Warehous
     try:
         before = tables.read_current(spark, warehouse.fact, [{"pickup_month": m} for m in month_starts])
         before = (batch.limit(0) if before is None else before).select(*FACT_COLUMNS).where(named)
-        changes = fact_changes(before, batch).withColumns({
-            "run": F.lit(run or uuid.uuid4().hex), "pickup_month": X.month_start("pickup_datetime")})
-        tables.write_month_partition(changes, warehouse.change_log, ("run", "pickup_month"))
+        log_changes(fact_changes(before, batch), warehouse, run)
         result = tables.upsert(spark, warehouse.fact, batch, ["trip_id"], "pickup_month", stage_batch=False)
     finally:
         remove_own_folder(spark, batch_path)

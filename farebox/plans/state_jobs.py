@@ -7,6 +7,8 @@ folder's datasets, and returns what it stored, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ from farebox.plans.fact_sql import (
     trip_fact_ctes,
 )
 from farebox.plans.layout import Landing, Warehouse
-from farebox.plans.report_jobs import BOROUGH_REPORT_SQL, MONTHLY_SUMMARY_SQL
+from farebox.plans.report_jobs import AIRPORT_REPORT_SQL, BOROUGH_REPORT_SQL, MONTHLY_SUMMARY_SQL
 from farebox.plans.trip_jobs import DROP_UNKNOWN_VENDOR_SQL
+from farebox.session import path_exists
 from farebox.sources import tables
 from farebox.sources.raw import SOURCE_FILE
 
@@ -54,9 +57,8 @@ def _ingest_history(spark, landing: Landing, wh: Warehouse, services=SERVICES_BO
 
 
 def _all_silver_months(spark, wh: Warehouse):
-    """The (year, month) partitions silver holds for either service (a handful of values)."""
-    counts = ingest.silver_partition_counts(spark, wh, SERVICES_BOTH)
-    return sorted({(r["year"], r["month"]) for r in counts.select("year", "month").collect()})
+    """The (year, month) partitions silver holds for either service, by their folders."""
+    return sorted({m for s in SERVICES_BOTH for m in tables.stored_months(spark, wh.silver(s))})
 
 
 def ingest_yellow_month(spark: SparkSession, source_dir: str, year: int = 2024,
@@ -210,7 +212,7 @@ def rerun_month_idempotent(spark: SparkSession, source_dir: str, year: int = 202
 _BOROUGH_COLUMNS = ("report_month", "pickup_borough", "trip_category", "pickup_count",
                     "avg_fare_per_trip", "avg_total_per_trip", "avg_distance", "avg_duration_min",
                     "avg_credit_tip", "tip_rate", "total_airport_revenue", "airport_pickup_count")
-_SUMMARY_COLUMNS = ("report_month", "taxi_type", "total_monthly_revenue", "net_fare",
+SUMMARY_COLUMNS = ("report_month", "taxi_type", "total_monthly_revenue", "net_fare",
                     "total_tolls_amount", "total_mta_tax", "total_airport_fee", "total_trips",
                     "avg_trip_duration_minutes", "avg_trip_distance", "avg_revenue_per_trip")
 
@@ -223,7 +225,7 @@ def refresh_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     refresh.update_fact_months(spark, landing, wh, [(2024, 2)])
     refresh.refresh_monthly_summary(spark, wh, 2)
     refresh.refresh_monthly_summary(spark, wh, 2)
-    return tables.read_table(spark, wh.monthly_summary).select(*_SUMMARY_COLUMNS)
+    return tables.read_table(spark, wh.monthly_summary).select(*SUMMARY_COLUMNS)
 
 
 def refresh_borough_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,10 +243,10 @@ def refresh_borough_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, wh.borough_report).select(*_BOROUGH_COLUMNS)
 
 
-def _resend_months(spark, landing: Landing):
-    """File months present in the yellow redelivery (a handful of values)."""
+def _resend_months(spark, landing: Landing, service: str = "yellow"):
+    """File months present in a service's redelivery (a handful of values)."""
     y, m = file_month_parts(SOURCE_FILE)
-    rows = landing.resend("yellow").select(y.alias("y"), m.alias("m")).distinct().collect()
+    rows = landing.resend(service).select(y.alias("y"), m.alias("m")).distinct().collect()
     return sorted((r["y"], r["m"]) for r in rows)
 
 
@@ -288,12 +290,17 @@ def upsert_report(spark: SparkSession, source_dir: str, year: int = 2024, month:
     return tables.read_table(spark, wh.borough_report).select(*_BOROUGH_COLUMNS)
 
 
-def _backfilled(spark, source_dir, label):
-    landing, wh = _setup(spark, source_dir, label)
-    _fact_without(spark, landing, wh, [])
+def _reported(spark, landing, wh, skip=()) -> None:
+    """Silver for every month; fact and reports built from all months except ``skip``."""
+    _fact_without(spark, landing, wh, skip)
     fact = refresh.read_fact(spark, wh)
     tables.write_month_partition(reports.monthly_summary(fact), wh.monthly_summary, ("report_month",))
     tables.write_month_partition(reports.borough_report(fact), wh.borough_report, ("report_month",))
+
+
+def _backfilled(spark, source_dir, label):
+    landing, wh = _setup(spark, source_dir, label)
+    _reported(spark, landing, wh)
     refresh.backfill(spark, landing, wh, landing.resend_path("yellow"), "yellow",
                      _resend_months(spark, landing))
     return landing, wh
@@ -311,6 +318,63 @@ def backfill_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.read_change_log(spark, wh)
 
 
+def _corrected(spark, source_dir, label):
+    """Everything built, then both services reprocessed for their redelivered months in one backfill."""
+    landing, wh = _setup(spark, source_dir, label)
+    _reported(spark, landing, wh)
+    months = {s: _resend_months(spark, landing, s) for s in SERVICES_BOTH if path_exists(spark, landing.resend_path(s))}
+    refresh.backfill_services(spark, landing, wh, {s: (landing.resend_path(s), m) for s, m in months.items()})
+    return wh, months
+
+
+def backfill_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct months of both services in one backfill; the stored monthly summary read back."""
+    wh, _ = _corrected(spark, source_dir, "backfill-services")
+    return tables.read_table(spark, wh.monthly_summary).select(*SUMMARY_COLUMNS)
+
+
+def purge_withdrawn_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove trips that the corrected files no longer contain; the fact read back."""
+    wh, months = _corrected(spark, source_dir, "purge")
+    refresh.purge_withdrawn(spark, wh, months)
+    return refresh.read_fact(spark, wh)
+
+
+def catch_up_mixed_layouts(spark: SparkSession, source_dir: str, year: int = 2025, month: int = 7) -> DataFrame:
+    """Build the warehouse from monthly files of the older and the newer layout
+    in one run, then run the monthly job for the latest month; the fact read
+    back with the column that only newer files have."""
+    landing, wh = _setup(spark, source_dir, "mixed-layouts")
+    files = {"yellow": [landing.raw_path("yellow"), landing.path("yellow_recent")], "green": [landing.raw_path("green")]}
+    for service, paths in files.items():
+        ingest.ingest_all_months(spark, paths, wh, service)
+    refresh.build_fact(spark, landing, wh)
+    refresh.refresh_monthly_summary(spark, wh, month)
+    refresh.refresh_borough_report(spark, wh)
+    refresh.monthly_run(spark, landing, wh, year, month, SERVICES_BOTH, raw_paths=files)
+    return refresh.read_fact(spark, wh, merge_schema=True).select(*FACT_COLUMNS, "cbd_congestion_fee")
+
+
+def publish_warehouse(spark: SparkSession, source_dir: str, year: int = 2025, month: int = 1) -> DataFrame:
+    """Publish the warehouse before its latest month is there, run the monthly
+    job for that month, and list what readers find under each name."""
+    landing, wh = _setup(spark, source_dir, "publish")
+    _reported(spark, landing, wh, [(year, month)])
+    names = refresh.publish(spark, landing, wh)
+    refresh.monthly_run(spark, landing, wh, year, month, SERVICES_BOTH)
+    kinds = {t.name: "view" if t.tableType == "VIEW" else "table" for t in spark.catalog.listTables(wh.database)
+             if not t.isTemporary}
+    found = []
+    for name in names:
+        relation = spark.table(name)
+        months = [c for c in ("pickup_month", "report_month") if c in relation.columns] or [F.lit(None)]
+        short = name.rsplit(".", 1)[-1]
+        found.append(relation.agg(
+            F.lit(short).alias("relation_name"), F.lit(kinds[short]).alias("kind"), F.count(F.lit(1)).alias("row_count"),
+            F.min(months[0]).cast("date").alias("first_month"), F.max(months[0]).cast("date").alias("last_month")))
+    return reduce(DataFrame.unionAll, found)
+
+
 # Expected-result SQL for the merge jobs: the stored fact's chain plus a second chain
 # (prefix r_) over the yellow redelivery, merged on trip_id.
 def _merged_fact_sql(resend_filter: str) -> str:
@@ -321,6 +385,52 @@ UNION ALL SELECT * FROM r_fact
 """)
 
 
+_CORRECTED_CTES = (TRIP_FACT_CTES + trip_fact_ctes("yellow_resend", "green_resend", "r_", lead=",") + """,
+merged AS (SELECT * FROM fact WHERE trip_id NOT IN (SELECT trip_id FROM r_fact) UNION ALL SELECT * FROM r_fact)
+""")
+BACKFILL_SERVICES_SQL = _CORRECTED_CTES + MONTHLY_SUMMARY_SQL[len(TRIP_FACT_CTES):].replace("FROM fact", "FROM merged")
+# A service's month counts as corrected when its new file has a row inside it.
+PURGE_WITHDRAWN_TRIPS_SQL = _CORRECTED_CTES + """,
+corrected AS (SELECT DISTINCT taxi_type, make_date(year, month, 1) AS pickup_month FROM r_yellow_silver
+              UNION SELECT DISTINCT taxi_type, make_date(year, month, 1) FROM r_green_silver)
+SELECT * FROM fact f WHERE NOT EXISTS (
+  SELECT 1 FROM corrected c WHERE c.taxi_type = f.taxi_type AND c.pickup_month = f.pickup_month)
+UNION ALL SELECT * FROM r_fact
+"""
+
+
+def _all_layouts_sql(columns: str) -> str:
+    """The fact's stages over older and newer yellow files together, carrying the newer ones' extra column."""
+    ctes = trip_fact_ctes("""(
+      SELECT *, CAST(NULL AS DOUBLE) AS cbd_congestion_fee FROM yellow_trips
+      UNION ALL BY NAME SELECT * FROM yellow_recent)""")
+    if not columns:
+        return ctes
+    fee = ", cbd_congestion_fee\n"
+    ctes = ctes.replace("AS year, CAST(regexp_extract(source_file, '_tripdata_(\\d{4})-(\\d{2})', 2) AS INTEGER) AS month\nFROM (",
+                        "AS year, CAST(regexp_extract(source_file, '_tripdata_(\\d{4})-(\\d{2})', 2) AS INTEGER) AS month" + fee + "FROM (")
+    ctes = ctes.replace("taxi_type, congestion_surcharge\nFROM yellow_silver", "taxi_type, congestion_surcharge" + fee + "FROM yellow_silver")
+    ctes = ctes.replace("CAST(0.0 AS DOUBLE) AS airport_fee, taxi_type\nFROM green_staged",
+                        "CAST(0.0 AS DOUBLE) AS airport_fee, taxi_type, CAST(NULL AS DOUBLE) AS cbd_congestion_fee\nFROM green_staged")
+    ctes = ctes.replace("airport_fee, taxi_type\nFROM yellow_staged", "airport_fee, taxi_type" + fee + "FROM yellow_staged")
+    ctes = ctes.replace("taxi_type ASC NULLS FIRST\n", "taxi_type ASC NULLS FIRST, cbd_congestion_fee ASC NULLS FIRST\n")
+    return ctes.replace("payment_type_description\nFROM deduped", "payment_type_description" + fee + "FROM deduped")
+
+
+CATCH_UP_MIXED_LAYOUTS_SQL = _all_layouts_sql("fee") + "SELECT * EXCLUDE (cbd_congestion_fee), cbd_congestion_fee FROM fact"
+#: The monthly summary over files of both layouts.
+ALL_LAYOUTS_SUMMARY_SQL = _all_layouts_sql("") + MONTHLY_SUMMARY_SQL[len(TRIP_FACT_CTES):]
+
+PUBLISH_WAREHOUSE_SQL = f"""
+WITH fact AS ({BUILD_TRIP_FACT_SQL}), summary AS ({MONTHLY_SUMMARY_SQL}), boroughs AS ({BOROUGH_REPORT_SQL}),
+airport AS ({AIRPORT_REPORT_SQL})
+SELECT 'fct_taxi_trips' AS relation_name, 'table' AS kind, count(*) AS row_count,
+       min(pickup_month) AS first_month, max(pickup_month) AS last_month FROM fact
+UNION ALL SELECT 'rpt_monthly_summary', 'table', count(*), min(report_month), max(report_month) FROM summary
+UNION ALL SELECT 'borough', 'table', count(*), min(report_month), max(report_month) FROM boroughs
+UNION ALL SELECT 'airport_fee', 'view', count(*), min(pickup_month), max(pickup_month) FROM airport
+UNION ALL SELECT 'dim_zone', 'view', count(*), NULL, NULL FROM taxi_zones
+"""
 UPSERT_FACT_SQL = _merged_fact_sql("source_file LIKE '%_2024-03.parquet'")
 BACKFILL_SLICES_SQL = _merged_fact_sql("true")
 UPDATE_TRIP_FACT_MONTH_SQL = BUILD_TRIP_FACT_SQL
@@ -349,9 +459,10 @@ SELECT taxi_type, vendor_id, pickup_datetime, pickup_location_id, change,
 FROM j WHERE change IS NOT NULL
 """)
 
-# Silver yellow rows of the redelivery, with its extra fee column last.
-_RESEND_SILVER_SQL = (YELLOW_SILVER_SQL.replace("FROM yellow_trips", "FROM yellow_resend")
-                      .replace("{}".format("AS month\n"), "AS month, cbd_congestion_fee\n"))
+# Silver yellow rows of files in the newer layout, with their extra fee column last.
+_RESEND_SILVER_SQL, YELLOW_RECENT_SILVER_SQL = (
+    YELLOW_SILVER_SQL.replace("FROM yellow_trips", f"FROM {table}").replace("AS month\n", "AS month, cbd_congestion_fee\n")
+    for table in ("yellow_resend", "yellow_recent"))
 
 INGEST_SCHEMA_DRIFT_SQL = TRIP_FACT_CTES + f""",
 resend_silver AS ({_RESEND_SILVER_SQL})

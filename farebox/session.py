@@ -83,6 +83,19 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
 
 
+def parquet_files(spark: SparkSession, path: str) -> list[str]:
+    """All Parquet files at or below ``path``, hidden ones left out (sorted)."""
+    fs, hpath = _fs_path(spark, path)
+    found, folders = [], [fs.getFileStatus(hpath)] if fs.exists(hpath) else []
+    while folders:
+        entry = folders.pop()
+        if entry.isDirectory():
+            folders += [s for s in fs.listStatus(entry.getPath()) if s.getPath().getName()[0] not in "._"]
+        elif entry.getPath().getName().endswith(".parquet"):
+            found.append(entry.getPath().toString())
+    return sorted(found)
+
+
 def total_file_bytes(spark: SparkSession, files) -> int:
     """Summed on-disk size of the given files."""
     total = 0

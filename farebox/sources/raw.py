@@ -16,6 +16,8 @@ from __future__ import annotations
 import re
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,42 +26,77 @@ from farebox.functions.services import (
     CANONICAL_RENAMES,
     DROPOFF_CANDIDATES,
     PICKUP_CANDIDATES,
+    SERVICE_BY_PICKUP,
     ServiceSpec,
 )
-from farebox.session import list_files
+from farebox.session import parquet_files
 
 SOURCE_FILE = "source_file"
 
 
-def scan_raw(spark: SparkSession, *path: str) -> DataFrame:
-    """Read a raw dataset with the schema its files carry, tagging each row with its file."""
-    df = spark.read.parquet(*path)
-    if SOURCE_FILE not in df.columns:
-        df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-    return df
+def scan_raw(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read a raw dataset, tagging each row with its file. Columns that only newer files have read NULL in the others."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scan_layouts(spark, *paths))
+
 
+def scan_layouts(spark: SparkSession, *paths: str, year: int | None = None, month: int | None = None) -> list[DataFrame]:
+    """A raw dataset as one frame for each file layout.
 
-def scan_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
-    """A raw dataset as one frame per file layout.
+    Monthly files delivered over the years differ in columns and types. Spark
+    reads the footers of all files in parallel. Where their types disagree, or
+    files of two services met, the files are halved by name until each part
+    agrees, which takes few steps as layouts change seldom. With ``year`` and
+    ``month``, files named after another month are not opened at all.
 
-    Monthly files delivered over the years differ in columns and types, so
-    all Parquet files of a folder are grouped by the schema each one carries.
     A file whose rows do not name their monthly file must be named by month
-    itself; one that is not raises an error. Only file footers are read.
+    itself; one that is not raises an error.
     """
-    path = path.rstrip("/")
-    names = [f for f in list_files(spark, path) if f.endswith(".parquet") and f[0] not in "._"]
-    files = [path] if not names or names == [path.rsplit("/", 1)[-1]] else [f"{path}/{f}" for f in names]
-    layouts: dict[str, list[str]] = {}
-    unknown = []
-    for file in files:
-        schema = spark.read.parquet(file).schema
-        if SOURCE_FILE not in schema.names and names and not re.search(r"_tripdata_\d{4}-\d{2}", file):
-            unknown.append(file)
-        layouts.setdefault(schema.json(), []).append(file)
-    if unknown:
-        raise ValueError(f"no month in the names of {unknown}")
-    return [scan_raw(spark, *files) for files in layouts.values()]
+    files = [f for path in paths for f in parquet_files(spark, path)]
+    if not files:
+        raise FileNotFoundError(f"no Parquet files in {list(paths)}")
+    unnamed = [f for f in files if not _FILE_MONTH.search(f)]
+    if year is not None:
+        named = [f for f in files if (m := _FILE_MONTH.search(f)) and m[1] == f"{year:04d}-{month:02d}"]
+        # Without any file for the month, one is read for its columns.
+        files = named + unnamed or files[:1]
+    layouts: dict[str, tuple] = {}
+    for schema, part in _layouts(spark, files):
+        layouts.setdefault(schema.json(), (schema, []))[1].extend(part)
+    return [_tagged(spark.read.schema(schema).parquet(*part), set(unnamed) & set(part), len(part))
+            for schema, part in layouts.values()]
+
+
+def _tagged(df: DataFrame, unnamed: set[str], files: int) -> DataFrame:
+    """Rows with ``source_file``, taken from their path where they do not carry it."""
+    path = F.col("_metadata.file_path")
+    if SOURCE_FILE not in df.columns:
+        if unnamed:
+            raise ValueError(f"no month in the names of {sorted(unnamed)}")
+        return df.withColumn(SOURCE_FILE, path)
+    if files == 1:
+        return df
+    if unnamed:  # the column's statistics spare reading it
+        lost = df.where(F.col(SOURCE_FILE).isNull()).select(path.alias("path")).where(~F.col("path").rlike(_FILE_MONTH.pattern))
+        if found := lost.first():
+            raise ValueError(f"no month in the name of {found[0]}")
+    return df.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, path))
+
+
+_FILE_MONTH = re.compile(r"_tripdata_(\d{4}-\d{2})")
+
+
+def _layouts(spark: SparkSession, files: list[str]) -> list[tuple]:
+    """(schema, files) of parts that can be read together."""
+    try:
+        schema = spark.read.option("mergeSchema", "true").parquet(*files).schema
+        names = {c.lower() for c in schema.names}
+        if len(files) == 1 or sum(c in names for c in PICKUP_CANDIDATES) < 2:
+            return [(schema, files)]
+    except (PySparkException, Py4JJavaError) as error:
+        if len(files) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+    middle = len(files) // 2
+    return _layouts(spark, files[:middle]) + _layouts(spark, files[middle:])
 
 
 def month_file_suffix(service: str, year: int, month: int) -> str:
@@ -73,7 +110,13 @@ def select_file_month(raw: DataFrame, service: str, year: int, month: int) -> Da
 
 def scan_raw_month(spark: SparkSession, path: str, service: str, year: int, month: int) -> DataFrame:
     """One service's monthly file as delivered, every raw column unchanged."""
-    return select_file_month(scan_raw(spark, path), service, year, month)
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scan_layouts(spark, path, year=year, month=month))
+    return select_file_month(raw, service, year, month)
+
+
+def service_of(raw: DataFrame) -> str:
+    """The service whose records these are, told by their time columns."""
+    return SERVICE_BY_PICKUP[raw_column(raw, PICKUP_CANDIDATES).lower()]
 
 
 def _lookup(df: DataFrame) -> dict[str, str]:

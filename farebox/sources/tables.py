@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.session import path_exists, remove_own_folder, scratch_folder
+from farebox.session import list_files, path_exists, remove_own_folder, scratch_folder
 from farebox.sources import commits
 
 
@@ -53,6 +53,13 @@ def partition_folder(path: str, spec: dict) -> str:
     return path.rstrip("/") + "".join(f"/{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in spec.items())
 
 
+def stored_months(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """(year, month) of the partitions that silver at ``path`` has, by a listing alone."""
+    value = lambda name: int(name.split("=")[1])
+    return sorted((value(y), value(m)) for y in list_files(spark, path) if y.startswith("year=")
+                  for m in list_files(spark, f"{path}/{y}") if m.startswith("month="))
+
+
 def read_partitions(spark: SparkSession, path: str, specs, merge_schema: bool = True) -> DataFrame | None:
     """Read only the given partitions of a table (each a dict of partition
     column to value), listing and merging schemas over those folders alone.

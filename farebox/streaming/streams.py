@@ -1,11 +1,14 @@
 """Structured Streaming over monthly raw files as they land.
 
-* ``start_silver_ingest``: each landed file is ingested like a batch month
-  (in-window rows, canonical names, tags) in ``foreachBatch``. A micro-batch
-  is stored as a part of its months under its own id, and those months are
-  rebuilt from all their parts, so a month may arrive in several files. The
-  checkpoint records processed files and a replayed micro-batch replaces its
-  own part, so every file lands exactly once across stops and restarts.
+* ``start_silver_ingest``: the stream carries the names of landed files; each
+  is read with its own layout and ingested like a batch month (in-window rows,
+  canonical names, tags). Its rows join what silver holds of their months,
+  whether a batch or a stream brought it. The checkpoint records processed
+  files, and a micro-batch is written under its own name, which a replay finds
+  committed, so every file lands exactly once across stops and restarts.
+* ``start_fact_upkeep``: landed files of all services go straight into the
+  trip fact, where a late arrival can replace a stored row, and the reports of
+  the months they touch are rewritten.
 * ``start_hourly_zone_counts``: tumbling one-hour windows of pickups per
   zone with a lateness bound; a window is appended once the watermark passes
   it. ``hourly_zone_counts`` reads the sink plus the windows still open in
@@ -20,6 +23,7 @@ back), which no session time zone can shift.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.services import SERVICES, TRIP_KEY_REPORT_ORDER, service_spec
-from farebox.operators.staging import align_service_schema, stage_service
-from farebox.plans.layout import Warehouse
+from farebox.operators.staging import align_service_schema, stage_service, staged_union
+from farebox.plans import refresh
+from farebox.plans.layout import Landing, Warehouse
+from farebox.session import remove_own_folder
+from farebox.sources import commits, tables
 from farebox.sources import raw as rawsrc
-from farebox.sources import tables
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -61,26 +67,67 @@ def raw_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     return stream
 
 
+#: Columns of Spark's source for whole files; the content is never asked for, so it is not read.
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
+
+def landed_files(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """The paths of Parquet files as they land at or below ``landing_dir``, oldest first."""
+    return (spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+            .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir).select("path"))
+
+
+def _start_file_job(files: DataFrame, checkpoint: str, job) -> StreamingQuery:
+    """Hand the layouts of each micro-batch's files to ``job`` with the batch's number, until all landed files are done."""
+    def read(batch: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in batch.collect()]  # as many as the trigger allows
+        if paths:
+            job(rawsrc.scan_layouts(files.sparkSession, *paths), batch_id)
+
+    return (files.writeStream.foreachBatch(read).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def start_silver_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, service: str,
                         checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
     """Ingest every file that has landed (and not been ingested before) into
-    the service's silver, then stop; run again as more files land."""
-    spec = service_spec(service)
-    target, parts = warehouse.silver(service), warehouse.streamed_parts(service)
+    the service's silver, then stop; run again as more files land. Rows that
+    silver holds already stay, and months without new rows are not touched."""
+    target, stream = warehouse.silver(service), hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = rawsrc.silver_rows(batch, spec).withColumn("batch", F.lit(batch_id))
-        if not tables.write_month_partition(rows, parts, ("year", "month", "batch")):
+    def join_silver(layouts: list[DataFrame], batch_id: int) -> None:
+        name = f"stream-{stream}-{batch_id}"
+        if commits.was_committed(spark, target, name):
             return
+        rows, staged = tables.stage(spark, rawsrc.silver_of_layouts(layouts, service_spec(service)), "landed")
         months = [r.asDict() for r in rows.select("year", "month").distinct().collect()]
-        whole = tables.read_partitions(spark, parts, months).drop("batch")
-        tables.write_month_partition(whole, target)
-
-    return (raw_file_stream(spark, landing_dir, files_per_trigger).writeStream
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+        stored = tables.read_current(spark, target, months)
+        whole = rows if stored is None else stored.unionByName(rows, allowMissingColumns=True)
+        tables.write_month_partition(whole, target, name=name)
+        remove_own_folder(spark, staged)
+
+    return _start_file_job(landed_files(spark, landing_dir, files_per_trigger), checkpoint, join_silver)
+
+
+def start_fact_upkeep(spark: SparkSession, landing_dir: str, lookups: Landing, warehouse: Warehouse,
+                      checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+    """Keep the fact and its reports current with the files that land, of any
+    service, month and layout, then stop; run again as more files land.
+
+    Each micro-batch rewrites the months its rows fall in, so let a trigger
+    take as many files as have usually landed by then.
+    """
+    def keep_current(layouts: list[DataFrame], batch_id: int) -> None:
+        silver: dict[str, list[DataFrame]] = {}
+        for layout in layouts:
+            silver.setdefault(rawsrc.service_of(layout), []).append(layout)
+        silvers = {s: rawsrc.silver_of_layouts(parts, service_spec(s)) for s, parts in silver.items()}
+        carry = sorted({c for s, df in silvers.items() for c in refresh.added_columns(df, s)})
+        months = refresh.merge_arrivals(spark, lookups, warehouse, staged_union(silvers, SERVICES, carry))
+        refresh.replace_report_months(spark, warehouse, months)
+
+    return _start_file_job(landed_files(spark, landing_dir, files_per_trigger), checkpoint, keep_current)
 
 
 def start_hourly_zone_counts(spark: SparkSession, landing_dir: str, output_path: str,

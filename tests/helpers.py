@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-LANDING_TABLES = ("yellow_trips", "green_trips", "yellow_resend", "taxi_zones", "payment_types")
+LANDING_TABLES = ("yellow_trips", "green_trips", "yellow_resend", "green_resend", "yellow_recent", "taxi_zones", "payment_types")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

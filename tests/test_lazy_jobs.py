@@ -4,6 +4,7 @@ import pytest
 from helpers import assert_matches_sql, data_dir
 
 from farebox.plans import analytics_jobs as A
+from farebox.plans import fleet_jobs as L
 from farebox.plans import quality_jobs as Q
 from farebox.plans import report_jobs as R
 from farebox.plans import trip_jobs as T
@@ -58,6 +59,8 @@ PAIRS = {
     "implausible_trips": (Q.implausible_trips, Q.IMPLAUSIBLE_TRIPS_SQL),
     "row_flow_by_month": (Q.row_flow_by_month, Q.ROW_FLOW_BY_MONTH_SQL),
     "card_tip_rate_by_hour": (A.card_tip_rate_by_hour, A.CARD_TIP_RATE_BY_HOUR_SQL),
+    "refund_audit": (L.refund_audit, L.REFUND_AUDIT_SQL),
+    "peak_trips_in_progress": (L.peak_trips_in_progress, L.PEAK_TRIPS_IN_PROGRESS_SQL),
 }
 
 
@@ -69,7 +72,8 @@ def test_job_matches_expected_sql(spark, name):
 
 @pytest.mark.parametrize("name", ["unified_trips", "borough_report", "data_quality_by_file",
                                   "duplicate_trip_groups", "monthly_summary", "row_flow_by_month",
-                                  "implausible_trips", "stray_rows_by_file"])
+                                  "implausible_trips", "stray_rows_by_file", "refund_audit",
+                                  "peak_trips_in_progress"])
 def test_job_matches_expected_sql_on_odd_rows(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir("odd")), sql, "odd")

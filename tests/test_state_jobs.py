@@ -31,6 +31,10 @@ PAIRS = {
     "backfill_slices": (S.backfill_slices, S.BACKFILL_SLICES_SQL),
     "backfill_change_log": (S.backfill_change_log, S.BACKFILL_CHANGE_LOG_SQL),
     "upsert_report": (S.upsert_report, S.UPSERT_REPORT_SQL),
+    "backfill_services": (S.backfill_services, S.BACKFILL_SERVICES_SQL),
+    "purge_withdrawn_trips": (S.purge_withdrawn_trips, S.PURGE_WITHDRAWN_TRIPS_SQL),
+    "catch_up_mixed_layouts": (S.catch_up_mixed_layouts, S.CATCH_UP_MIXED_LAYOUTS_SQL),
+    "publish_warehouse": (S.publish_warehouse, S.PUBLISH_WAREHOUSE_SQL),
 }
 
 
@@ -43,7 +47,8 @@ def test_state_job_matches_expected_sql(spark, name):
 @pytest.mark.parametrize("name", ["build_trip_fact", "backfill_slices", "backfill_change_log",
                                   "ingest_schema_drift", "quarantine_rejected_rows", "upsert_report",
                                   "rerun_month_idempotent", "reroute_stray_rows", "ingest_history",
-                                  "monthly_run"])
+                                  "monthly_run", "backfill_services", "purge_withdrawn_trips",
+                                  "catch_up_mixed_layouts", "publish_warehouse"])
 def test_state_job_on_odd_rows(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir("odd")), sql, "odd")
