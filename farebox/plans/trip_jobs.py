@@ -101,7 +101,9 @@ DROP_UNKNOWN_VENDOR_SQL = TRIP_FACT_CTES + "SELECT * FROM yellow_silver WHERE ve
 
 
 def _silver_month(land: Landing, service: str, year: int, month: int) -> DataFrame:
-    return land.silver(service).where((F.col("year") == year) & (F.col("month") == month))
+    """Silver rows of one month's file; its name and literal time bounds reach the scan."""
+    raw = rawsrc.scan_raw_month(land.spark, land.raw_path(service), service, year, month)
+    return rawsrc.silver_rows(raw, service_spec(service), year, month)
 
 
 def stage_yellow(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 2) -> DataFrame:
