@@ -12,8 +12,10 @@ their joint text encodes to, and every pair comes from one encoded stretch.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.corpus import read_table
+from farebox.llm.shingles import in_parts
 
 #: Longest stretch without spaces, in characters, that is encoded in one go.
 PIECE_CHARS = 1 << 14
-#: Words whose tokens a task remembers. Beyond that it starts afresh, which costs time only.
-REMEMBERED_WORDS = 400_000
+#: Words whose tokens a worker remembers. Beyond that it starts afresh, which costs time only.
+REMEMBERED_WORDS = 300_000
+#: Characters of the texts that are encoded together.
+PART_CHARS = 500_000
 
 Tokens = tuple[list[int], list[tuple[int, int]]]
 
@@ -99,25 +104,103 @@ def _agreed(ids, spans, piece: Tokens, low: int, high: int, first: bool) -> tupl
 
 
 class WordEncoder:
-    """Encodes texts word by word for tokenizers that never join tokens over a space or line end."""
+    """Encodes texts word by word for tokenizers that never join tokens over a space or line end.
+
+    Where the tokenizer marks the last token of each word and ignores case,
+    new words of plain letters are encoded as one text and parted at the
+    marks, and a word with a sign behind it takes the tokens of both.
+    """
 
     def __init__(self, tokenizer, piece_chars: int = PIECE_CHARS, remembered: int = REMEMBERED_WORDS):
         self.tokenizer, self.piece_chars, self.remembered = tokenizer, piece_chars, remembered
         self.known: dict[str, list[int]] = {"": []}
+        mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.any_case = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str("A") == "a"
+        self.last = mark and np.array([(tokenizer.id_to_token(i) or "").endswith(mark) for i in range(tokenizer.get_vocab_size())])
+        self.signs = {c: self._batch([c])[0] for c in ".,;:!?"} if mark else {}
+
+    def _batch(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
 
     def encode(self, text: str) -> list[int]:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
+        """The token ids of each text. Words that are new in any of them are encoded together."""
+        # Special tokens such as <|end|> are told by their case.
+        split = [(text.lower() if self.any_case and text.isascii() and "<" not in text else text).replace("\n", " ").split(" ")
+                 for text in texts]
+        words = set(chain.from_iterable(split))
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > self.remembered:
             self.known = {"": []}
-            new = [w for w in set(words) if w]
-        short = [w for w in new if len(w) <= self.piece_chars]
-        found = self.tokenizer.encode_batch_fast(short, add_special_tokens=False) if short else []
-        self.known.update((w, e.ids) for w, e in zip(short, found))
-        if len(short) < len(new):
-            longer = {w: encode_long(self.tokenizer, w, self.piece_chars) for w in new if len(w) > self.piece_chars}
-            return list(chain.from_iterable(longer[w] if w in longer else self.known[w] for w in words))
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+            new = [w for w in words if w]
+        known = self.known
+        long = [w for w in new if len(w) > self.piece_chars]
+        if long:  # used once, not remembered
+            known = known | {w: encode_long(self.tokenizer, w, self.piece_chars) for w in long}
+        self._learn([w for w in new if len(w) <= self.piece_chars], known)
+        for own in split:
+            yield list(chain.from_iterable(map(known.__getitem__, own)))
+
+    def _learn(self, new: list[str], known: dict[str, list[int]]) -> None:
+        plain, signed, other = set(), [], []
+        for word in new:
+            letters = word[:-1] if word[-1] in self.signs else word
+            if not (self.signs and letters.isascii() and letters.isalpha()):
+                other.append(word)
+                continue
+            if letters is not word:
+                signed.append(word)
+            if letters not in known:
+                plain.add(letters)
+        known.update(zip(other, self._batch(other)))
+        plain = list(plain)
+        for k in range(0, len(plain), 1000):
+            part = plain[k:k + 1000]
+            ids = self._batch([" ".join(part)])[0]
+            ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            known.update((w, ids[i:j]) for w, i, j in zip(part, [0, *ends], ends))
+        known.update((w, known[w[:-1]] + self.signs[w[-1]]) for w in signed)
+
+
+class Decoder:
+    """Turns token ids into texts, and into their decimal numbers joined by spaces."""
+
+    def __init__(self, tokenizer):
+        size = tokenizer.get_vocab_size(with_added_tokens=True)
+        self.tokenizer, self.numbers = tokenizer, [str(i) for i in range(size)]
+        # Without a decoder of its own, a tokenizer puts spaces between its tokens.
+        self.tokens = None if tokenizer.decoder else [tokenizer.id_to_token(i) for i in range(size)]
+
+    def text(self, ids: list[int]) -> str:
+        if self.tokens is None:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return " ".join(map(self.tokens.__getitem__, ids))
+
+    def listed(self, ids: list[int]) -> str:
+        return " ".join(map(self.numbers.__getitem__, ids))
+
+
+@lru_cache(maxsize=1)
+def _coders(tokenizer_path: str) -> tuple[WordEncoder, Decoder]:
+    """What a worker needs; its later tasks use the same, with the words learned so far."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    return WordEncoder(tokenizer), Decoder(tokenizer)
+
+
+def _coded(docs: DataFrame, tokenizer_path: str, schema: str, row) -> DataFrame:
+    """doc_id and what ``row`` makes of each text's token ids, given a decoder. Results leave a task in small parts."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    @F.pandas_udf(schema)
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = _coders(tokenizer_path)
+        for texts in batches:
+            for part in in_parts(texts, PART_CHARS):
+                yield pd.DataFrame([row(ids, decoder) for ids in encoder.encode_all(part)], columns=names)
+
+    return docs.select("doc_id", coded(F.coalesce("text", F.lit(""))).alias("coded")).select("doc_id", "coded.*")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -128,29 +211,19 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     null ids stay, other columns are ignored, an empty input gives an empty
     result. ``tokenizer_path`` names a file that every executor can open.
     """
+    return _coded(docs, tokenizer_path, "token_ids array<int>, decoded string",
+                  lambda ids, decoder: (np.array(ids, dtype=np.int32), decoder.text(ids)))
 
-    @F.pandas_udf("token_ids array<int>, decoded string")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        encoder = WordEncoder(tokenizer)
-        for texts in batches:
-            ids, decoded = [], []
-            for text in texts:
-                found = encoder.encode(text)
-                ids.append(np.array(found, dtype=np.int32))
-                decoded.append(tokenizer.decode(found, skip_special_tokens=False))
-            yield pd.DataFrame({"token_ids": ids, "decoded": decoded})
 
-    return (docs.select("doc_id", coded(F.coalesce("text", F.lit(""))).alias("coded"))
-            .select("doc_id", "coded.token_ids", "coded.decoded"))
+def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode_and_decode`` where only digests leave the tasks.
 
-
-def encoding_digests(encoded: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, and SHA-256 of the ids (decimal, joined by spaces) and of the decoded text."""
-    return encoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    Returns doc_id, n_tokens, and the SHA-256 of the ids (decimal, joined by
+    spaces) and of the decoded text.
+    """
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    return _coded(docs, tokenizer_path, "n_tokens long, ids_sha256 string, decoded_sha256 string",
+                  lambda ids, decoder: (len(ids), digest(decoder.listed(ids)), digest(decoder.text(ids))))
 
 
 def word_tokenizer_path() -> str:
@@ -160,4 +233,4 @@ def word_tokenizer_path() -> str:
 
 def encodings_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's encoding and its decoded text."""
-    return encoding_digests(encode_and_decode(read_table(spark, folder, "documents"), word_tokenizer_path()))
+    return encoding_digests(read_table(spark, folder, "documents"), word_tokenizer_path())

@@ -43,13 +43,14 @@ def test_one_unbroken_word(tokenizer):
 def test_documents(spark, tokenizer):
     texts = ["Hello World's end", "", None, "x" * 200_000, "a b " * 40_000, "Hello World's end", "<|endoftext|> z"]
     docs = spark.createDataFrame([(i, t, 9) for i, t in enumerate(texts)], "doc_id long, text string, token_ids int")
-    got = {r["doc_id"]: r for r in bpe.encoding_digests(
-        bpe.encode_and_decode(docs, bpe.word_tokenizer_path())).collect()}
+    got = {r["doc_id"]: r for r in bpe.encoding_digests(docs, bpe.word_tokenizer_path()).collect()}
+    whole = {r["doc_id"]: r for r in bpe.encode_and_decode(docs, bpe.word_tokenizer_path()).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert got[i]["n_tokens"] == len(ids)
+        assert got[i]["n_tokens"] == len(ids) and whole[i]["token_ids"] == ids
         assert got[i]["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert whole[i]["decoded"] == decoded
         assert got[i]["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest()
     assert bpe.encode_and_decode(docs.limit(0), bpe.word_tokenizer_path()).count() == 0
