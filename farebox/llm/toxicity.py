@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -108,7 +110,12 @@ def _matched_weight(automaton, folded: str) -> float:
             excused.append((begin, end))
         else:
             words[begin] = max(words.get(begin, 0.0), weight)
-    return sum(w for at, w in words.items() if not any(a <= at < b for a, b in excused))
+    if not excused:
+        return sum(words.values())
+    begins, ends = zip(*sorted(excused))
+    furthest = list(accumulate(ends, max))
+    last = [bisect_right(begins, at) - 1 for at in words]
+    return sum(w for (at, w), k in zip(words.items(), last) if k < 0 or furthest[k] <= at)
 
 
 def _entries(text: str, stems: range) -> set[str]:
@@ -127,14 +134,14 @@ def count_entries(texts: Sequence[str], toxic: np.ndarray, stems: range = range(
     return seen
 
 
-def learn_lexicon(seen: tuple[Counter, Counter], texts: np.ndarray, least_odds: float = 4.0,
-                  most: int = 5000) -> tuple[tuple[str, float], ...]:
+def learn_lexicon(seen: tuple[Counter, Counter], texts: np.ndarray,
+                  least_odds: float = 4.0) -> tuple[tuple[str, float], ...]:
     """Words and word beginnings that mark toxic texts, with their log odds.
 
     ``seen`` counts the entries, ``texts`` the clean and the toxic texts. An
     entry must be more frequent in toxic texts than chance allows for the best
     of so many entries (a log-likelihood ratio), with log odds of
-    ``least_odds``; the ``most`` best are kept.
+    ``least_odds``.
     """
     clean, toxic = np.maximum(texts, 1)
     base = toxic / (clean + toxic)
@@ -150,7 +157,7 @@ def learn_lexicon(seen: tuple[Counter, Counter], texts: np.ndarray, least_odds:
         odds = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
         if ratio >= evidence and odds >= least_odds:
             rated.append((-ratio, entry, round(odds, 4)))
-    return tuple((entry, odds) for _, entry, odds in sorted(rated)[:most])
+    return tuple((entry, odds) for _, entry, odds in sorted(rated))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS,
