@@ -76,15 +76,17 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     ids, x = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy()).astype(np.float64)
     asked, q = queries["vec_id"].to_numpy(), np.stack(queries["embedding"].to_numpy()).astype(np.float64)
     found = [empty]
+    # Matrix products round differently from case to case, by no more than this for a query of length 1.
+    slack = 4 * x.shape[1] * np.finfo(float).eps * np.linalg.norm(x, axis=1).max()
     for a in range(0, len(q), 256):
-        scores = np.round(q[a:a + 256] @ x.T, 12)
+        scores = q[a:a + 256] @ x.T
         scores[asked[a:a + 256, None] == ids[None]] = -np.inf
         least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(scores), -np.inf)
         for i, row in enumerate(scores):
-            near = np.flatnonzero((row >= least[i]) & (row > -np.inf))
-            near = near[np.argsort(-row[near], kind="stable")][:k]
-            found.append(pd.DataFrame({"query_id": asked[a + i], "vec_id": ids[near],
-                                       "score": (x[near] * q[a + i]).sum(axis=1)}))
+            near = np.flatnonzero((row >= least[i] - slack * np.linalg.norm(q[a + i])) & (row > -np.inf))
+            exact = (x[near] * q[a + i]).sum(axis=1)
+            best = np.argsort(-exact, kind="stable")[:k]
+            found.append(pd.DataFrame({"query_id": asked[a + i], "vec_id": ids[near[best]], "score": exact[best]}))
     return pd.concat(found, ignore_index=True)
 
 
@@ -154,7 +156,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """The k best of each query; it has at most k rows for each slice that it looked through."""
-    order = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 

@@ -37,3 +37,10 @@ def test_odd_rows(spark):
     got = nearest.nearest_vectors(vectors, vectors.filter("vec_id = 0"), k=4).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 2.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0), (0, 4, 10, -1.0)]
     assert nearest.nearest_vectors(vectors.limit(0), vectors, k=4).count() == 0
+
+
+def test_tiny_values_are_ranked_exactly(spark):
+    rows = [(i, [1e-7 * (i + 1), 1e-9]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest_vectors(table, table.filter("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [59, 58, 57, 56, 55]
