@@ -32,7 +32,7 @@ _CALLING_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 
 #: What each kind of value looks like; the first that fits a place in the text counts.
 PATTERNS = {
-    "mail": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "mail": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "machine": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
     "day": r"(?<![\w/.-])(?:" + "|".join(rf"\d{{1,2}}{c}\d{{1,2}}{c}{_YEAR}" for c in ("/", r"\.", "-")) + r")(?![\w/-]|\.\d)",
@@ -99,6 +99,20 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _without_signs(value: Column, use) -> Column:
+    """``use`` of the value's letters and digits, written with the signs of the value.
+
+    So one number gets one pseudonym, however its digits are grouped.
+    """
+    def written(new):
+        chars = F.split(value, "")
+        place = lambda c, i: F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x.rlike("^[A-Za-z0-9]$")))
+        return F.array_join(F.transform(chars, lambda c, i: F.when(
+            c.rlike("^[A-Za-z0-9]$"), F.substr(new, place(c, i), F.lit(1))).otherwise(c)), "")
+
+    return _with(use(F.regexp_replace(value, "[^A-Za-z0-9]", "")), written)
+
+
 def _passes_check(number: Column) -> Column:
     return F.call_function("luhn_check", F.regexp_replace(number, "[ -]", ""))
 
@@ -107,8 +121,8 @@ def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last is the new check digit."""
     whole = lambda body: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
                                   _passes_check)[0]
-    body = permute_characters(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    return F.when(_passes_check(value), _with(body, whole)).otherwise(value)
+    new = lambda n: _with(permute_characters(F.substr(n, F.lit(1), F.length(n) - 1), key), whole)
+    return F.when(_passes_check(value), _without_signs(value, new)).otherwise(value)
 
 
 def _machine(value: Column, key: str) -> Column:
@@ -177,9 +191,10 @@ def _remainder(account: Column) -> Column:
 def _iban(value: Column, key: str) -> Column:
     """The account is permuted within its country and gets its new check digits."""
     country, account = F.substr(value, F.lit(1), F.lit(2)), F.substr(value, F.lit(5))
-    new = _with(permute_characters(account, key), lambda a: F.concat(
+    new = lambda n: _with(permute_characters(F.substr(n, F.lit(5)), key), lambda a: F.concat(
         country, F.lpad((98 - _remainder(F.concat(a, country, F.lit("00")))).cast("string"), 2, "0"), a))
-    return F.when(_remainder(F.concat(account, F.substr(value, F.lit(1), F.lit(4)))) == 1, new).otherwise(value)
+    return F.when(_remainder(F.concat(account, F.substr(value, F.lit(1), F.lit(4)))) == 1,
+                  _without_signs(value, new)).otherwise(value)
 
 
 def _social(value: Column, key: str) -> Column:
@@ -209,7 +224,8 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(fits("iban"), _iban(value, key)).when(fits("social"), _social(value, key))
             .when(fits("insurance"), F.concat(F.substr(value, F.lit(1), F.lit(2)), permute_characters(
                 F.substr(value, F.lit(3), F.length(value) - 3), key), F.substr(value, F.length(value))))
-            .when(fits("phone"), F.concat(kept, permute_characters(F.substr(value, F.length(kept) + 1), key)))
+            .when(fits("phone"), F.concat(kept, _without_signs(
+                F.substr(value, F.length(kept) + 1), lambda n: permute_characters(n, key))))
             .when(fits("card"), _card(value, key)).otherwise(permute_characters(value, key)))
 
 
