@@ -1,10 +1,10 @@
-"""Jobs over single trips: refunds to correct revenue by, and how many taxis were out at once."""
+"""Jobs over single trips: refunds to correct revenue by, taxis out at once, and journeys that sharing would save."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import fleet
+from farebox.operators import fleet, sharing
 from farebox.plans.fact_sql import TRIP_FACT_CTES
 from farebox.plans.layout import Landing
 
@@ -47,3 +47,24 @@ counted AS (SELECT m.taxi_type, m.moment, count(*) AS n FROM moments m JOIN trip
 SELECT taxi_type, CAST(moment AS DATE) AS day, n AS peak_trips, moment AS peak_at FROM counted
 QUALIFY row_number() OVER (PARTITION BY taxi_type, CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
 """
+
+
+def shareable_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many trips of a route and month could have shared a taxi."""
+    return sharing.shareable_trips(Landing(spark, source_dir).unified())
+
+
+SHAREABLE_TRIPS_SQL = TRIP_FACT_CTES + """,
+alone AS (SELECT taxi_type, pickup_month, pickup_location_id, dropoff_location_id, pickup_datetime AS moment FROM fact
+          WHERE passenger_count IN (1, 2) AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL),
+gaps AS (SELECT *, moment - lag(moment) OVER w > INTERVAL 300 SECOND AS apart FROM alone
+         WINDOW w AS (PARTITION BY taxi_type, pickup_month, pickup_location_id, dropoff_location_id ORDER BY moment)),
+chained AS (SELECT *, count(*) FILTER (WHERE apart) OVER (
+              PARTITION BY taxi_type, pickup_month, pickup_location_id, dropoff_location_id
+              ORDER BY moment RANGE UNBOUNDED PRECEDING) AS chain FROM gaps),
+chains AS (SELECT taxi_type, pickup_month, pickup_location_id, dropoff_location_id, count(*) AS n FROM chained
+           GROUP BY 1, 2, 3, 4, chain)
+SELECT taxi_type, pickup_month, pickup_location_id, dropoff_location_id, CAST(sum(n) AS BIGINT) AS trips,
+       CAST(sum(n // 2) AS BIGINT) AS shared_pairs
+FROM chains GROUP BY 1, 2, 3, 4
+"""

@@ -111,6 +111,10 @@ class Warehouse:
     def change_log(self) -> str:
         return f"{self.root}/audit/fact_changes"
 
+    @property
+    def history(self) -> str:
+        return f"{self.root}/history/trips"
+
     @property
     def catalog_location(self) -> str:
         return f"{self.root}/catalog/{self.database}.db"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.expressions import file_month_parts
 from farebox.functions.services import FACT_COLUMNS
 from farebox.operators import reports
-from farebox.plans import ingest, refresh
+from farebox.plans import history, ingest, refresh
 from farebox.plans.fact_sql import (
     FILE_MONTH_SQL,
     FILE_YEAR_SQL,
@@ -340,6 +340,21 @@ def purge_withdrawn_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.read_fact(spark, wh)
 
 
+def trip_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record the fact of the first delivery, then that of the corrected files
+    (twice: recording it again changes nothing); every version of every trip."""
+    landing, wh = _setup(spark, source_dir, "history")
+    _reported(spark, landing, wh)
+    history.record_delivery(spark, wh.history, refresh.read_fact(spark, wh), 1)
+    months = {s: _resend_months(spark, landing, s) for s in SERVICES_BOTH if path_exists(spark, landing.resend_path(s))}
+    refresh.backfill_services(spark, landing, wh, {s: (landing.resend_path(s), m) for s, m in months.items()})
+    refresh.purge_withdrawn(spark, wh, months)
+    corrected = sorted({f"{y:04d}-{m:02d}-01" for pairs in months.values() for y, m in pairs})
+    for _ in range(2):
+        history.record_delivery(spark, wh.history, refresh.read_fact(spark, wh), 2, corrected)
+    return tables.read_table(spark, wh.history).select(*history.HISTORY_COLUMNS)
+
+
 def catch_up_mixed_layouts(spark: SparkSession, source_dir: str, year: int = 2025, month: int = 7) -> DataFrame:
     """Build the warehouse from monthly files of the older and the newer layout
     in one run, then run the monthly job for the latest month; the fact read
@@ -397,6 +412,12 @@ SELECT * FROM fact f WHERE NOT EXISTS (
   SELECT 1 FROM corrected c WHERE c.taxi_type = f.taxi_type AND c.pickup_month = f.pickup_month)
 UNION ALL SELECT * FROM r_fact
 """
+TRIP_HISTORY_SQL = f"""
+WITH first AS ({BUILD_TRIP_FACT_SQL}), second AS ({PURGE_WITHDRAWN_TRIPS_SQL})
+SELECT *, 1 AS valid_from, CAST(NULL AS INTEGER) AS valid_to FROM (SELECT * FROM first INTERSECT SELECT * FROM second)
+UNION ALL SELECT *, 1, 2 FROM (SELECT * FROM first EXCEPT SELECT * FROM second)
+UNION ALL SELECT *, 2, NULL FROM (SELECT * FROM second EXCEPT SELECT * FROM first)
+"""
 
 
 def _all_layouts_sql(columns: str) -> str:

@@ -61,6 +61,7 @@ PAIRS = {
     "card_tip_rate_by_hour": (A.card_tip_rate_by_hour, A.CARD_TIP_RATE_BY_HOUR_SQL),
     "refund_audit": (L.refund_audit, L.REFUND_AUDIT_SQL),
     "peak_trips_in_progress": (L.peak_trips_in_progress, L.PEAK_TRIPS_IN_PROGRESS_SQL),
+    "shareable_trips": (L.shareable_trips, L.SHAREABLE_TRIPS_SQL),
 }
 
 
@@ -73,7 +74,7 @@ def test_job_matches_expected_sql(spark, name):
 @pytest.mark.parametrize("name", ["unified_trips", "borough_report", "data_quality_by_file",
                                   "duplicate_trip_groups", "monthly_summary", "row_flow_by_month",
                                   "implausible_trips", "stray_rows_by_file", "refund_audit",
-                                  "peak_trips_in_progress"])
+                                  "peak_trips_in_progress", "shareable_trips"])
 def test_job_matches_expected_sql_on_odd_rows(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir("odd")), sql, "odd")

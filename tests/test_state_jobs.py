@@ -33,6 +33,7 @@ PAIRS = {
     "upsert_report": (S.upsert_report, S.UPSERT_REPORT_SQL),
     "backfill_services": (S.backfill_services, S.BACKFILL_SERVICES_SQL),
     "purge_withdrawn_trips": (S.purge_withdrawn_trips, S.PURGE_WITHDRAWN_TRIPS_SQL),
+    "trip_history": (S.trip_history, S.TRIP_HISTORY_SQL),
     "catch_up_mixed_layouts": (S.catch_up_mixed_layouts, S.CATCH_UP_MIXED_LAYOUTS_SQL),
     "publish_warehouse": (S.publish_warehouse, S.PUBLISH_WAREHOUSE_SQL),
 }
@@ -48,7 +49,7 @@ def test_state_job_matches_expected_sql(spark, name):
                                   "ingest_schema_drift", "quarantine_rejected_rows", "upsert_report",
                                   "rerun_month_idempotent", "reroute_stray_rows", "ingest_history",
                                   "monthly_run", "backfill_services", "purge_withdrawn_trips",
-                                  "catch_up_mixed_layouts", "publish_warehouse"])
+                                  "trip_history", "catch_up_mixed_layouts", "publish_warehouse"])
 def test_state_job_on_odd_rows(spark, name):
     job, sql = PAIRS[name]
     assert_matches_sql(job(spark, data_dir("odd")), sql, "odd")
