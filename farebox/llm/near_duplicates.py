@@ -8,9 +8,13 @@ differ, most precisely where texts are most alike. Candidates that pass this
 test are confirmed on their full shingle sets.
 
 Documents sharing a band are never paired with one another wholesale. They
-are first compared with one document of the group; whoever is linked, directly
-or through others, needs no further comparison. Only pairs that are still
-unconnected afterwards are compared.
+are first compared with one document of the group, its pivot; whoever is
+linked, directly or through others, needs no further comparison. Where some
+are left, the group is parted by what its texts have and the pivot lacks: if
+all that two texts share is in the pivot as well, and neither is shorter than
+it, they are no more alike than each is to the pivot. So two texts that the
+pivot does not link can only be near duplicates if they share a shingle that
+it lacks, or if one of them is short. Only such pairs are compared.
 """
 
 from __future__ import annotations
@@ -30,8 +34,6 @@ BANDS, ROWS = 20, 5
 SKETCH_BITS = 512
 #: Two texts are near duplicates from this percentage of shared shingles on.
 SIMILAR_PERCENT = 85
-#: Documents that are compared with a group's pivot before the remaining pairs are.
-PIVOT_ROUNDS = 2
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
 _SIGNATURE = "n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
@@ -89,6 +91,32 @@ def _confirmed(percent: int):
     return similar
 
 
+def _apart_from_pivot(percent: int):
+    """What tells a text from its group's pivot: its size, what both share, and shingles that the pivot lacks.
+
+    Near duplicates that share any such shingle share a known number of them
+    at least, so one of those is among the first ones of both texts when
+    sorted; the last ones are left out.
+    """
+
+    @F.pandas_udf("size long, common long, own array<long>")
+    def apart(texts: pd.Series, pivots: pd.Series) -> pd.DataFrame:
+        rows = []
+        for k in range(0, len(texts), 200):
+            part = slice(k, k + 200)
+            distinct = list(dict.fromkeys([*texts[part], *pivots[part]]))
+            sets = dict(zip(distinct, shingle_sets(distinct)))
+            for text, pivot in zip(texts[part], pivots[part]):
+                own = np.setdiff1d(sets[text], sets[pivot], assume_unique=True)
+                size = len(sets[text])
+                common = size - len(own)
+                least = max(-((100 * common - percent * size) // 100), 1)
+                rows.append((size, common, own[:max(len(own) - least + 1, 0)].view(np.int64)))
+        return pd.DataFrame(rows, columns=["size", "common", "own"])
+
+    return apart
+
+
 def most_bits(percent: int) -> int:
     """In how many sketch bits two texts of that similarity may differ: five standard deviations more than expected."""
     samples, differ = BANDS * ROWS, 1 - percent / 100
@@ -138,21 +166,15 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     met = banded.groupBy("doc_id").agg(F.sum("n").alias("met"))
     banded = stored(banded.join(met, "doc_id").select("doc_id", "band", "met"), "bands")
 
-    links = None
-    labelled = banded.withColumn("component", F.col("doc_id"))
-    for turn in range(PIVOT_ROUNDS):
-        # At first all bands of a group agree on the pivot in its middle, to which most copies are closer than to one
-        # another. Later each band takes another one, most often from its largest component, so that whoever is left
-        # meets many members of it.
-        order = -F.col("met") if turn == 0 else F.xxhash64("band", "doc_id", F.lit(turn))
-        pivots = labelled.groupBy("band").agg(
-            F.min(F.struct(order.alias("order"), "component", "doc_id")).alias("pivot"))
-        pairs = (labelled.join(pivots, "band").filter(F.col("component") != F.col("pivot.component"))
-                 .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
-        found = _links(pairs, firsts, texts, percent)
-        links = found if links is None else links.unionAll(found)
-        labelled = _labelled(banded, components(links))
-    links = links.unionAll(_links(_unconnected(labelled, firsts, percent), firsts, texts, percent))
+    # All bands of a group agree on the pivot in its middle, to which most copies are closer than to one another.
+    members = banded.select(F.col("band").alias("key"), "doc_id", F.struct(-F.col("met"), "doc_id").alias("order"))
+    pivots = _pivots(members)
+    links = _links(_with_pivot(members, pivots), firsts, texts, percent)
+    members = _parted(_labelled(members, components(links)), pivots, texts, percent)
+    # Each part takes a pivot of its own, and whoever is still unconnected meets the others of its part.
+    links = links.unionAll(_links(_with_pivot(members, _pivots(members)), firsts, texts, percent))
+    members = _labelled(members, components(links))
+    links = links.unionAll(_links(_unconnected(members, firsts, percent), firsts, texts, percent))
 
     groups = components(links.unionAll(copies))
     return (signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -161,29 +183,77 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _labelled(banded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Band members with their component so far, in those bands that hold several components."""
-    every = (banded.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+def _pivots(members: DataFrame) -> DataFrame:
+    """The first member of each group."""
+    return members.groupBy("key").agg(F.min_by("doc_id", "order").alias("pivot"))
+
+
+def _with_pivot(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each member (a) with the pivots (b) of its groups."""
+    return (members.join(pivots, "key").filter("doc_id != pivot")
+            .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
+
+
+def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with their component so far, in those groups that hold several components."""
+    every = (members.drop("component").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
              .withColumn("component", F.coalesce("component", "doc_id")))
-    split = (every.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low != high").select("band"))
-    return stored(every.join(split, "band"), "bands")
+    return stored(_in_several(every), "groups")
 
 
-def _unconnected(labelled: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but no component, and may be similar by their sketches.
+def _in_several(members: DataFrame) -> DataFrame:
+    split = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low != high").select("key"))
+    return members.join(split, "key")
 
-    A band's largest component is never paired with itself.
+
+def _parted(members: DataFrame, pivots: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Groups parted so that every two near duplicates without a common component still share one.
+
+    Returns key, doc_id, component, order, size and most: the largest size of
+    a near duplicate in that part, null for any.
+    """
+    led = members.join(pivots, "key")
+    unique = texts.dropDuplicates(["doc_id"])
+    apart = stored(_with_pivot(members, pivots).join(unique.toDF("a", "text"), "a").join(unique.toDF("b", "pivot_text"), "b")
+                   .select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"),
+                           _apart_from_pivot(percent)("text", "pivot_text").alias("d"))
+                   .select("doc_id", "pivot", "d.*"), "apart")
+    order = F.struct(F.xxhash64("doc_id").alias("met"), "doc_id").alias("order")
+    by_shingle = (apart.join(led.select("doc_id", "pivot", "component").distinct(), ["doc_id", "pivot"])
+                  .select("pivot", "doc_id", "component", "size", F.explode("own").alias("own"))
+                  .select(F.xxhash64("pivot", "own").alias("key"), "doc_id", "component", order, "size",
+                          F.lit(None).cast("long").alias("most")))
+    # Two texts that share nothing but what is in the pivot: at most so large together, for the percentage wanted.
+    sized = (led.join(apart.drop("own"), ["doc_id", "pivot"])
+             .withColumn("most", F.floor(F.col("common") * (100 + percent) / percent + 1e-6) - F.col("size")))
+    linked = led.filter("doc_id = pivot").select("key", F.col("component").alias("linked"))
+    sized = sized.join(linked, "key")
+    bounds = sized.groupBy("key").agg(
+        F.min("size").alias("least"), F.max(F.when(F.col("component") != F.col("linked"), F.col("most"))).alias("short"))
+    by_size = (sized.join(bounds, "key")
+               .filter(F.when(F.col("component") != F.col("linked"), F.col("most") >= F.col("least")).otherwise(False)
+                       | (F.col("size") <= F.col("short")))
+               .select("key", "doc_id", "component", order, "size", "most"))
+    return stored(_in_several(by_shingle.unionAll(by_size)), "parts")
+
+
+def _unconnected(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a group but no component, and may be similar by their sizes and sketches.
+
+    A group's largest component is never paired with itself.
     """
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"))
-    rows = (labelled.join(largest.select("band", F.col("top.component").alias("largest")), "band")
+    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"))
+    rows = (members.join(largest.select("key", F.col("top.component").alias("largest")), "key")
             .join(signatures.select("doc_id", "sketch"), "doc_id"))
     rest = rows.filter("component != largest").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("of"), F.col("sketch").alias("sketch_a"))
+        "key", F.col("doc_id").alias("a"), F.col("component").alias("of"), F.col("sketch").alias("sketch_a"),
+        F.col("size").alias("size_a"), F.col("most").alias("most_a"))
     new = (F.col("component") != F.col("of")) & ((F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("a")))
-    both = rest["band"] == rows["band"]
-    return (rest.join(rows, both & new & (_differing_bits("sketch_a", "sketch") <= most_bits(percent)))
+    fits = F.col("most").isNull() | ((F.col("size") <= F.col("most_a")) & (F.col("size_a") <= F.col("most")))
+    both = rest["key"] == rows["key"]
+    return (rest.join(rows, both & new & fits & (_differing_bits("sketch_a", "sketch") <= most_bits(percent)))
             .select("a", F.col("doc_id").alias("b")).distinct())
 
 

@@ -66,6 +66,24 @@ def test_drifting_copies_and_odd_rows(spark):
     assert _found(docs.limit(0)) == {}
 
 
+def test_copies_around_one_text(spark):
+    rng = random.Random(5)
+    word = lambda: rng.choice("abcdefgh") + rng.choice("abcdefgh")
+    base = [word() + word() for _ in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 500):  # most are too far from one another, some only meet a copy with the same change
+        text = list(base)
+        for _ in range(rng.randrange(1, 7)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.choice((0, 1, 1, 2))] = rng.choice(([], [word()], [word()], [word(), word()]))
+        if i % 5 == 0:
+            text = text[:rng.randrange(90, 150)]
+        rows.append((i, " ".join(text)))
+    want = _brute(rows)
+    assert len({component for _, component in want.values()}) > 20
+    assert _found(spark.createDataFrame(rows, "doc_id long, text string")) == want
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 200), (200, 150), (7, 7), (300, 300)] + [(400, k) for k in range(401, 480)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
