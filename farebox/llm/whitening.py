@@ -79,24 +79,29 @@ def leading_eigenvectors(matrix: np.ndarray, most: int, least_part: float = LEAS
         while value is None:
             middle = (low + high) / 2
             low, high = (middle, high) if above(middle) > k else (low, middle)
+            if values and high < least_part * values[0]:
+                return np.array(values), vectors
             alone = above(low) == k + 1 and above(high) == k
             if (alone and high - low < 0.1 * abs(high)) or high - low <= close:
-                value, vector = _iterated(matrix, (low + high) / 2, vectors, rng, close)
-                if not low - close <= value <= high + close:
+                value, vector, error = _iterated(matrix, (low + high) / 2, vectors, rng, close)
+                # A neighbour may have drawn the iteration to itself, or held it between both: then halve on.
+                if not (error <= close and low - close <= value <= high + close
+                        and above(value + close) <= k < above(value - close)):
                     value = None
                     if high - low <= close:
                         raise ArithmeticError(f"eigenvalue {k + 1} was isolated but not reached")
         if value < least_part * (values[0] if values else value):
             break
-        if not above(value + close) <= k < above(value - close):
-            raise ArithmeticError(f"eigenvalue {k + 1} is not certified by its count")
         values.append(value)
         vectors = np.column_stack([vectors, vector])
     return np.array(values), vectors
 
 
-def _iterated(matrix: np.ndarray, shift: float, found: np.ndarray, rng, close: float) -> tuple[float, np.ndarray]:
-    """Rayleigh quotient iteration from ``shift``, at right angles to the eigenvectors found before."""
+def _iterated(matrix: np.ndarray, shift: float, found: np.ndarray, rng, close: float) -> tuple[float, np.ndarray, float]:
+    """Rayleigh quotient iteration from ``shift``, at right angles to the eigenvectors found before.
+
+    Also returns by how much the matrix turns or stretches the vector otherwise than an eigenvector.
+    """
     def at_right_angles(v):
         for _ in range(2):
             v = v - found @ (found.T @ v)
@@ -114,12 +119,13 @@ def _iterated(matrix: np.ndarray, shift: float, found: np.ndarray, rng, close: f
     value, left = v @ matrix @ v, np.inf
     for _ in range(20):
         error = np.linalg.norm(matrix @ v - value * v)
-        if error == 0 or error >= left / 2:
+        if error == 0 or (left <= close and error >= left / 2):  # the first steps may be short
             break
-        left, best = error, (value, v)
+        if error < left:
+            left, best = error, (value, v)
         v = at_right_angles(solved(value, v))
         value = v @ matrix @ v
-    return (float(value), v) if error < left else (float(best[0]), best[1])
+    return (float(value), v, float(error)) if error < left else (float(best[0]), best[1], float(left))
 
 
 def _added_up(table: DataFrame, column: str, of: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:

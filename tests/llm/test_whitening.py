@@ -21,6 +21,15 @@ def test_leading_eigenvectors(values):
     assert np.abs(matrix @ vectors - vectors * found).max() < 1e-12 * right[0]
 
 
+def test_close_eigenvalues():
+    """Vectors without any leading direction have eigenvalues close to one another."""
+    for seed in range(12):
+        matrix = np.cov(np.random.default_rng(seed).normal(size=(3000, 64)).T)
+        found, vectors = whitening.leading_eigenvectors(matrix, 32)
+        assert np.allclose(found, np.linalg.eigvalsh(matrix)[::-1][:32], rtol=1e-12)
+        assert np.abs(matrix @ vectors - vectors * found).max() < 1e-12 * found[0]
+
+
 def test_count_above():
     matrix = np.cov(np.random.default_rng(3).normal(size=(30, 50)))
     diagonal, beside = whitening.tridiagonal(matrix)
