@@ -16,6 +16,10 @@
 * ``start_trip_dedup``: one row per trip key across both services, kept on
   first arrival; the watermark lets Spark drop keys it can no longer see.
 
+A micro-batch takes ``files_per_trigger`` files, or all that have landed with
+``None``. A month that comes in several files must be taken whole by the queries
+with a lateness bound: its later days would make earlier ones late.
+
 Trip times are wall-clock ``TIMESTAMP_NTZ``; watermarks need an instant, so
 each pickup is mapped to the instant with the same wall clock in UTC (and
 back), which no session time zone can shift.
@@ -28,7 +32,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from farebox.functions.services import SERVICES, TRIP_KEY_REPORT_ORDER, service_spec
 from farebox.operators.staging import align_service_schema, stage_service, staged_union
@@ -54,14 +58,17 @@ def instant_wall_clock(ts: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
-def raw_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def _file_reader(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
+    """A reader of files at any depth; without a number, a micro-batch takes all that have landed."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    return reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)
+
+
+def raw_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Raw files under ``landing_dir`` as a stream, oldest first, whole files
     per micro-batch; the schema is taken from the files already landed."""
     schema = spark.read.option("recursiveFileLookup", "true").parquet(landing_dir).schema
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .option("recursiveFileLookup", "true")
-              .parquet(landing_dir))
+    stream = _file_reader(spark, files_per_trigger).schema(schema).parquet(landing_dir)
     if rawsrc.SOURCE_FILE not in stream.columns:
         stream = stream.withColumn(rawsrc.SOURCE_FILE, F.col("_metadata.file_path"))
     return stream
@@ -71,11 +78,10 @@ def raw_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
-def landed_files(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def landed_files(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
     """The paths of Parquet files as they land at or below ``landing_dir``, oldest first."""
-    return (spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-            .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir).select("path"))
+    return (_file_reader(spark, files_per_trigger).format("binaryFile").schema(_FILE_COLUMNS)
+            .option("pathGlobFilter", "*.parquet").load(landing_dir).select("path"))
 
 
 def _start_file_job(files: DataFrame, checkpoint: str, job) -> StreamingQuery:
@@ -90,7 +96,7 @@ def _start_file_job(files: DataFrame, checkpoint: str, job) -> StreamingQuery:
 
 
 def start_silver_ingest(spark: SparkSession, landing_dir: str, warehouse: Warehouse, service: str,
-                        checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+                        checkpoint: str, files_per_trigger: int | None = 1) -> StreamingQuery:
     """Ingest every file that has landed (and not been ingested before) into
     the service's silver, then stop; run again as more files land. Rows that
     silver holds already stay, and months without new rows are not touched."""
@@ -111,7 +117,7 @@ def start_silver_ingest(spark: SparkSession, landing_dir: str, warehouse: Wareho
 
 
 def start_fact_upkeep(spark: SparkSession, landing_dir: str, lookups: Landing, warehouse: Warehouse,
-                      checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+                      checkpoint: str, files_per_trigger: int | None = 1) -> StreamingQuery:
     """Keep the fact and its reports current with the files that land, of any
     service, month and layout, then stop; run again as more files land.
 
@@ -131,9 +137,10 @@ def start_fact_upkeep(spark: SparkSession, landing_dir: str, lookups: Landing, w
 
 
 def start_hourly_zone_counts(spark: SparkSession, landing_dir: str, output_path: str,
-                             checkpoint: str, lateness: str = "1 day") -> StreamingQuery:
+                             checkpoint: str, lateness: str = "1 day",
+                             files_per_trigger: int | None = 1) -> StreamingQuery:
     """Hourly pickup counts per zone over in-window rows with a known vendor."""
-    rows = rawsrc.canonicalize(raw_file_stream(spark, landing_dir))
+    rows = rawsrc.canonicalize(raw_file_stream(spark, landing_dir, files_per_trigger))
     rows = rows.where(rawsrc.in_file_window("pickup_datetime") & F.col("vendor_id").isNotNull())
     counts = (rows.withColumns({"event_time": wall_clock_instant("pickup_datetime"),
                                 "pickup_location_id": F.col("pickup_location_id").cast("bigint")})
@@ -160,20 +167,21 @@ def hourly_zone_counts(spark: SparkSession, output_path: str, checkpoint: str) -
                        F.col("trips").cast("bigint").alias("trips"))
 
 
-def _staged_stream(spark: SparkSession, landing_dir: str, service: str, lateness: str) -> DataFrame:
+def _staged_stream(spark: SparkSession, landing_dir: str, service: str, lateness: str,
+                   files_per_trigger: int | None) -> DataFrame:
     """One service's staged rows with a watermark of their own, so that a service ahead of the others
     makes none of their rows late: the query as a whole waits for the slowest."""
     spec = service_spec(service)
-    silver = rawsrc.silver_rows(raw_file_stream(spark, landing_dir), spec)
+    silver = rawsrc.silver_rows(raw_file_stream(spark, landing_dir, files_per_trigger), spec)
     staged = align_service_schema(stage_service(silver, spec), spec)
     return staged.withColumn("event_time", wall_clock_instant("pickup_datetime")).withWatermark("event_time", lateness)
 
 
 def start_trip_dedup(spark: SparkSession, landing_dirs: dict, output_path: str, checkpoint: str,
-                     lateness: str = "1 day") -> StreamingQuery:
+                     lateness: str = "1 day", files_per_trigger: int | None = 1) -> StreamingQuery:
     """Staged rows of every service's landed files, one row per trip key."""
-    staged = reduce(DataFrame.unionByName, [_staged_stream(spark, d, s, lateness) for s, d in landing_dirs.items()
-                              if s in SERVICES])
+    staged = reduce(DataFrame.unionByName, [_staged_stream(spark, d, s, lateness, files_per_trigger)
+                                            for s, d in landing_dirs.items() if s in SERVICES])
     keys = list(TRIP_KEY_REPORT_ORDER)
     deduped = staged.dropDuplicates(keys + ["event_time"])
     out = deduped.select(*keys, "dropoff_datetime", "total_amount")
