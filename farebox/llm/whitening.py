@@ -89,7 +89,10 @@ def leading_eigenvectors(matrix: np.ndarray, most: int, least_part: float = LEAS
                         and above(value + close) <= k < above(value - close)):
                     value = None
                     if high - low <= close:
-                        raise ArithmeticError(f"eigenvalue {k + 1} was isolated but not reached")
+                        # Neighbours this near cannot be told apart: a direction among theirs does as well.
+                        value, vector, error = _iterated(matrix, (low + high) / 2, vectors, rng, close, moving=False)
+                        if not (error <= 8 * close and low - 8 * close <= value <= high + 8 * close):
+                            raise ArithmeticError(f"eigenvalue {k + 1} was isolated but not reached")
         if value < least_part * (values[0] if values else value):
             break
         values.append(value)
@@ -97,9 +100,11 @@ def leading_eigenvectors(matrix: np.ndarray, most: int, least_part: float = LEAS
     return np.array(values), vectors
 
 
-def _iterated(matrix: np.ndarray, shift: float, found: np.ndarray, rng, close: float) -> tuple[float, np.ndarray, float]:
+def _iterated(matrix: np.ndarray, shift: float, found: np.ndarray, rng, close: float,
+              moving: bool = True) -> tuple[float, np.ndarray, float]:
     """Rayleigh quotient iteration from ``shift``, at right angles to the eigenvectors found before.
 
+    Unless ``moving``, the shift stays where it is, so that no neighbour can draw the iteration away.
     Also returns by how much the matrix turns or stretches the vector otherwise than an eigenvector.
     """
     def at_right_angles(v):
@@ -123,7 +128,7 @@ def _iterated(matrix: np.ndarray, shift: float, found: np.ndarray, rng, close: f
             break
         if error < left:
             left, best = error, (value, v)
-        v = at_right_angles(solved(value, v))
+        v = at_right_angles(solved(value if moving else shift, v))
         value = v @ matrix @ v
     return (float(value), v, float(error)) if error < left else (float(best[0]), best[1], float(left))
 

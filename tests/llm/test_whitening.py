@@ -30,6 +30,17 @@ def test_close_eigenvalues():
         assert np.abs(matrix @ vectors - vectors * found).max() < 1e-12 * found[0]
 
 
+def test_eigenvalues_barely_apart():
+    """Eigenvalues that differ by little more than rounding errors still give eigenvectors."""
+    for seed in range(40):
+        noise = np.random.default_rng(seed).normal(size=(64, 64))
+        matrix = np.eye(64) + 1e-10 * (noise + noise.T) / np.sqrt(128)
+        found, vectors = whitening.leading_eigenvectors(matrix, 32)
+        assert np.allclose(found, np.linalg.eigvalsh(matrix)[::-1][:32], rtol=1e-10)
+        assert np.allclose(vectors.T @ vectors, np.eye(32), atol=1e-12)
+        assert np.abs(matrix @ vectors - vectors * found).max() < 1e-10
+
+
 def test_count_above():
     matrix = np.cov(np.random.default_rng(3).normal(size=(30, 50)))
     diagonal, beside = whitening.tridiagonal(matrix)
