@@ -72,11 +72,19 @@ def assign_trip_ids(trips: DataFrame) -> DataFrame:
                                       "pickup_location_id", "trip_id")
 
 
-def unified_trips(union_rows: DataFrame, payments: DataFrame) -> DataFrame:
-    """Keyed, payment-labelled, deduplicated trips of every service in the union."""
+def unified_trips(union_rows: DataFrame, payments: DataFrame, by_month: bool = False) -> DataFrame:
+    """Keyed, payment-labelled, deduplicated trips of every service in the union.
+
+    ``by_month`` brings the trips of a month together in few tasks, to write
+    them by month. That happens before they get their ids and zone names,
+    which would more than double what is shuffled.
+    """
     labelled = enrich_payment(union_rows, payments)
     extra = [c for c in union_rows.columns if c not in UNIFIED_COLUMNS]
-    return with_trip_id(dedup_trips(labelled)).select(*UNIFIED_COLUMNS, *extra)
+    trips = dedup_trips(labelled)
+    if by_month:
+        trips = trips.hint("rebalance", "pickup_month")
+    return with_trip_id(trips).select(*UNIFIED_COLUMNS, *extra)
 
 
 def enrich_zone(trips: DataFrame, dim: DataFrame, location_col: str, prefix: str) -> DataFrame:

@@ -69,9 +69,9 @@ def added_columns(silver: DataFrame, service: str) -> list[str]:
     return [c for c in silver.columns if c.lower() not in known]
 
 
-def fact_rows(union_rows: DataFrame, landing: Landing) -> DataFrame:
-    """Unified, zone-labelled trips ready for the fact."""
-    return model.trip_fact(model.unified_trips(union_rows, landing.payments()), landing.dim_zone())
+def fact_rows(union_rows: DataFrame, landing: Landing, by_month: bool = False) -> DataFrame:
+    """Unified, zone-labelled trips ready for the fact; with ``by_month``, each month's in few tasks."""
+    return model.trip_fact(model.unified_trips(union_rows, landing.payments(), by_month), landing.dim_zone())
 
 
 def read_fact(spark: SparkSession, warehouse: Warehouse, merge_schema: bool = False) -> DataFrame:
@@ -98,8 +98,7 @@ def build_fact(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     # rebalance on the month (which AQE sizes, splitting a heavy month into
     # several tasks) writes a few well-sized files per month instead of one
     # small file per (task, month).
-    rows = fact_rows(union, landing).hint("rebalance", "pickup_month")
-    return tables.write_month_partition(rows, warehouse.fact, ("pickup_month",))
+    return tables.write_month_partition(fact_rows(union, landing, by_month=True), warehouse.fact, ("pickup_month",))
 
 
 def update_fact_months(spark: SparkSession, landing: Landing, warehouse: Warehouse, months,

@@ -108,3 +108,15 @@ def test_monthly_staging_through_catalog_prunes_partitions(spark):
     assert len(filters) == 2
     for line in filters:
         assert re.search(r"\(year#\d+ = 2024\)", line) and re.search(r"\(month#\d+ = 2\)", line)
+
+
+def test_full_build_shuffles_trips_without_ids_and_zones(spark, monkeypatch):
+    landing, wh = Landing(spark, data_dir(SCALE)), Warehouse.fresh(spark)
+    for service in ("yellow", "green"):
+        ingest.ingest_all_months(spark, landing.raw_path(service), wh, service)
+    written = []
+    monkeypatch.setattr(refresh.tables, "write_month_partition", lambda batch, *_: written.append(batch))
+    refresh.build_fact(spark, landing, wh)
+    by_month = [step for step in plan_of(written[0]).split("\n\n") if "REBALANCE_PARTITIONS_BY_COL" in step]
+    assert len(by_month) == 1
+    assert "pickup_month" in by_month[0] and "trip_id" not in by_month[0] and "zone" not in by_month[0]
