@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 from farebox.session import list_files, move_folder, path_exists, remove_own_folder, write_small_file
 
 DATA, COMMITTED, APPLIED = "data", "committed", "applied"
+#: Trip ids are hexadecimal digits, which only a codec that also counts characters makes smaller.
+COMPRESSION = "zstd"
 
 
 def pending_folder(path: str) -> str:
@@ -48,7 +50,7 @@ def replace_partitions(batch: DataFrame, path: str, partition_cols, name: str |
     attempt = f"{own}/{DATA}" if name is None else f"{own}/{DATA}-{uuid.uuid4().hex[:8]}"
     counted = Observation("batch")
     (batch.observe(counted, F.count(F.lit(1)).alias("rows"))
-     .write.partitionBy(*partition_cols).parquet(attempt))
+     .write.option("compression", COMPRESSION).partitionBy(*partition_cols).parquet(attempt))
     rows = int(counted.get["rows"])
     if rows:
         touched = _partition_folders(spark, attempt, len(partition_cols))
@@ -108,7 +110,8 @@ def _apply(spark: SparkSession, own: str, path: str) -> None:
             move_folder(spark, f"{data}/{partition}", f"{path}/{partition}")
     if replacing:
         (spark.read.schema(StructType.fromJson(record["schema"])).option("basePath", data).parquet(*replacing)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+         .partitionBy(*columns).parquet(path))
     write_small_file(spark, f"{own}/{APPLIED}", "")
 
 

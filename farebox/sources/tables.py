@@ -81,7 +81,7 @@ def read_current(spark: SparkSession, path: str, specs, merge_schema: bool = Tru
 def stage(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Materialize ``df`` as Parquet under the shared checkpoint folder and read it back."""
     where = scratch_folder(spark, label)
-    df.write.parquet(where)
+    df.write.option("compression", commits.COMPRESSION).parquet(where)
     return spark.read.parquet(where), where
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebox.functions.services import TRIP_KEY_REPORT_ORDER
 from farebox.plans import ingest, refresh
 from farebox.plans.layout import Landing, Warehouse
-from farebox.session import path_exists, scratch_folder
+from farebox.session import parquet_files, path_exists, scratch_folder, total_file_bytes
 from farebox.sources import raw as rawsrc
 from farebox.sources import tables
 from farebox.streaming import streams
@@ -108,3 +108,14 @@ def test_backfills_of_both_services_keep_the_log_and_the_new_fee(spark):
     fact = refresh.read_fact(spark, wh, merge_schema=True)
     assert {r[0] for r in fact.where("cbd_congestion_fee IS NOT NULL").select("taxi_type").distinct().collect()} == {
         "yellow", "green"}
+
+
+def test_stored_trip_ids_take_little_more_than_their_bits(spark):
+    """An id has 128 bits in 32 characters."""
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("trip_id"), F.lit(1).alias("month"))
+    target = scratch_folder(spark, "ids")
+    for _ in range(2):
+        tables.write_month_partition(ids, target, ("month",))
+        assert total_file_bytes(spark, parquet_files(spark, target)) < 20_000 * 22
+    staged, where = tables.stage(spark, ids, "staged-ids")
+    assert total_file_bytes(spark, parquet_files(spark, where)) < 20_000 * 22 and staged.count() == 20_000
