@@ -13,7 +13,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass, field
 from functools import cache
 from itertools import accumulate
@@ -31,6 +31,8 @@ LOOKALIKES = dict(zip("авеёікмнорстухѕјԁһαβεικνορτυ
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "i"}
 #: Phrases in which a lexicon word is meant literally.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy")
+#: Toxic texts that an entry of the lexicon must occur in.
+LEAST_TEXTS = 3
 
 _MAYBE_LETTERS = re.compile(r"[0134578@$!|]+")
 _INVISIBLE = re.compile("[­​-‏⁠﻿]")
@@ -126,11 +128,13 @@ def _entries(text: str, stems: range) -> set[str]:
     return found
 
 
-def count_entries(texts: Sequence[str], toxic: np.ndarray, stems: range = range(4, 8)) -> tuple[Counter, Counter]:
-    """In how many clean and how many toxic texts each word and word beginning occurs."""
+def count_entries(texts: Sequence[str], toxic: np.ndarray, stems: range = range(4, 8),
+                  of: Set[str] | None = None) -> tuple[Counter, Counter]:
+    """In how many clean and how many toxic texts each word and word beginning occurs; with ``of``, those alone."""
     seen = Counter(), Counter()
     for text, label in zip(texts, toxic):
-        seen[label].update(_entries(text, stems))
+        found = _entries(text, stems)
+        seen[label].update(found if of is None else found & of)
     return seen
 
 
@@ -145,7 +149,7 @@ def learn_lexicon(seen: tuple[Counter, Counter], texts: np.ndarray,
     """
     clean, toxic = np.maximum(texts, 1)
     base = toxic / (clean + toxic)
-    often = {entry: t for entry, t in seen[1].items() if t >= 3}
+    often = {entry: t for entry, t in seen[1].items() if t >= LEAST_TEXTS}
     evidence = 2 * math.log(len(often) + 1)
     rated = []
     for entry, t in often.items():
@@ -172,7 +176,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...]
     texts, y, weight = labelled_sample(docs, labels, "toxic", {1: toxic_texts, 0: clean_texts}, longest)
     if len(set(y)) < 2:
         return ToxicityModel(exceptions=exceptions)
-    seen = [count_entries(texts[half::2], y[half::2]) for half in (0, 1)]
+    # Clean texts have most words. Only those that toxic texts often have can enter the lexicon, so no other is kept.
+    marked = [text for text, label in zip(texts, y) if label]
+    often = {entry for entry, n in count_entries(marked, np.ones(len(marked), int))[1].items() if n >= LEAST_TEXTS}
+    seen = [count_entries(texts[half::2], y[half::2], of=often) for half in (0, 1)]
     n = [np.bincount(y[half::2], minlength=2) for half in (0, 1)]
     measures = np.zeros((len(texts), 2))
     for half in (0, 1):
