@@ -66,3 +66,9 @@ def test_long_texts_keep_their_quality():
     model = quality.QualityModel(quality._dictionary(texts(bad, 400, 300)), quality._dictionary(texts(good, 400, 300)))
     short, long = model.differences(texts(bad, 1, 1500) + texts(bad, 1, 60_000))
     assert short < 0 and long < short / 2
+
+
+def test_only_asked_entries_are_counted():
+    """Made-up texts; the words of clean ones are not all kept."""
+    clean, toxic = toxicity.count_entries(["plain words", "dreadful words"], np.array([0, 1]), of={" words ", " dreadful "})
+    assert clean == {" words ": 1} and toxic == {" words ": 1, " dreadful ": 1}
