@@ -20,6 +20,9 @@ from farebox.functions.services import (
 )
 from farebox.sources.lookups import bounded_broadcast
 
+#: Parts of a month that are deduplicated and written on their own, so that many tasks can share a month.
+MONTH_PARTS = 64
+
 
 def enrich_payment(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Default a missing payment code to 5, then label every code.
@@ -55,7 +58,7 @@ def dedup_trips(trips: DataFrame, key=TRIP_KEY) -> DataFrame:
     filter on months below the deduplication.
     """
     month = [c for c in ("pickup_month",) if c in trips.columns]
-    w = Window.partitionBy(*key, *month).orderBy(*dedup_order(trips.columns))
+    w = Window.partitionBy(*key, *month).orderBy(*dedup_order([c for c in trips.columns if c not in key]))
     return (trips.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 
@@ -75,15 +78,19 @@ def assign_trip_ids(trips: DataFrame) -> DataFrame:
 def unified_trips(union_rows: DataFrame, payments: DataFrame, by_month: bool = False) -> DataFrame:
     """Keyed, payment-labelled, deduplicated trips of every service in the union.
 
-    ``by_month`` brings the trips of a month together in few tasks, to write
-    them by month. That happens before they get their ids and zone names,
-    which would more than double what is shuffled.
+    ``by_month`` shuffles the trips by parts of a month, to write them by
+    month. All rows of a trip key are in one part, so the deduplication needs
+    no shuffle of its own. Ids and zone names, which would more than double
+    what is shuffled, come later.
     """
     labelled = enrich_payment(union_rows, payments)
     extra = [c for c in union_rows.columns if c not in UNIFIED_COLUMNS]
-    trips = dedup_trips(labelled)
     if by_month:
-        trips = trips.hint("rebalance", "pickup_month")
+        part = F.pmod(F.xxhash64(*TRIP_KEY), F.lit(MONTH_PARTS))
+        parts = labelled.withColumn("_part", part).hint("rebalance", "pickup_month", "_part")
+        trips = dedup_trips(parts, (*TRIP_KEY, "_part"))
+    else:
+        trips = dedup_trips(labelled)
     return with_trip_id(trips).select(*UNIFIED_COLUMNS, *extra)
 
 

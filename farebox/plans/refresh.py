@@ -70,7 +70,7 @@ def added_columns(silver: DataFrame, service: str) -> list[str]:
 
 
 def fact_rows(union_rows: DataFrame, landing: Landing, by_month: bool = False) -> DataFrame:
-    """Unified, zone-labelled trips ready for the fact; with ``by_month``, each month's in few tasks."""
+    """Unified, zone-labelled trips ready for the fact; with ``by_month``, in parts of a month."""
     return model.trip_fact(model.unified_trips(union_rows, landing.payments(), by_month), landing.dim_zone())
 
 
@@ -94,10 +94,8 @@ def build_fact(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     union = silver_batch(spark, warehouse, services, months)
     if union is None:
         return 0
-    # The deduplication spreads every month over every shuffle partition; a
-    # rebalance on the month (which AQE sizes, splitting a heavy month into
-    # several tasks) writes a few well-sized files per month instead of one
-    # small file per (task, month).
+    # Deduplicated in parts of a month, the trips are written as a bounded
+    # number of files per month instead of one small file per (task, month).
     return tables.write_month_partition(fact_rows(union, landing, by_month=True), warehouse.fact, ("pickup_month",))
 
 

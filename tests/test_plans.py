@@ -120,3 +120,13 @@ def test_full_build_shuffles_trips_without_ids_and_zones(spark, monkeypatch):
     by_month = [step for step in plan_of(written[0]).split("\n\n") if "REBALANCE_PARTITIONS_BY_COL" in step]
     assert len(by_month) == 1
     assert "pickup_month" in by_month[0] and "trip_id" not in by_month[0] and "zone" not in by_month[0]
+
+
+def test_full_build_shuffles_trips_once(spark, monkeypatch):
+    """The shuffle that brings a month's trips together also serves their deduplication."""
+    landing, wh = Landing(spark, data_dir(SCALE)), Warehouse.fresh(spark)
+    ingest.ingest_all_months(spark, landing.raw_path("yellow"), wh, "yellow")
+    written = []
+    monkeypatch.setattr(refresh.tables, "write_month_partition", lambda batch, *_: written.append(batch))
+    refresh.build_fact(spark, landing, wh)
+    assert plan_of(written[0]).count("Arguments: hashpartitioning(") == 1
