@@ -125,28 +125,28 @@ def surrogate_key(*fields: str | Column) -> Column:
 def file_month_parts(source_file: str | Column = "source_file") -> tuple[Column, Column]:
     """Year and month (integers) from the ``_tripdata_YYYY-MM`` part of a file name."""
     pattern = r"_tripdata_(\d{4})-(\d{2})"
-    sf = col(source_file)
+    sf = _from_tripdata(source_file)
     return (
         F.regexp_extract(sf, pattern, 1).cast("int"),
         F.regexp_extract(sf, pattern, 2).cast("int"),
     )
 
 
-def service_from_file(source_file: str | Column = "source_file") -> Column:
-    """Service name: the text before ``_tripdata`` in the last path element."""
-    return F.regexp_extract(col(source_file), r"([^/]+)_tripdata[^/]*$", 1)
+def _from_tripdata(source_file: str | Column) -> Column:
+    """The path from its first ``_tripdata_`` on, where the search for the month ends at once."""
+    sf = col(source_file)
+    return F.substr(sf, F.greatest(F.instr(sf, "_tripdata_"), F.lit(1)))
 
 
-def month_bounds(year: Column, month: Column) -> tuple[Column, Column]:
-    """``[start, next start)`` of a month as ``TIMESTAMP_NTZ``; December rolls over."""
-    start = F.make_date(year, month, F.lit(1))
-    return start.cast("timestamp_ntz"), F.add_months(start, 1).cast("timestamp_ntz")
+def in_file_month(ts: str | Column, source_file: str | Column = "source_file") -> Column:
+    """True when the timestamp lies in the month that the file's name gives; NULL timestamps give NULL."""
+    month = F.regexp_extract(_from_tripdata(source_file), r"_tripdata_(\d{4}-\d{2})", 1)
+    return F.year(col(ts)) * 100 + F.month(col(ts)) == F.replace(month, F.lit("-"), F.lit("")).cast("int")
 
 
-def in_month_window(ts: str | Column, year: Column, month: Column) -> Column:
-    """True when ``start <= ts < next start``; NULL timestamps give NULL (filtered out)."""
-    lo, hi = month_bounds(year, month)
-    return (col(ts) >= lo) & (col(ts) < hi)
+def service_from_file(source_file: str | Column = "source_file") -> Column:
+    """Service name: the text before ``_tripdata`` in the last path element."""
+    return F.regexp_extract(F.substring_index(col(source_file), "/", -1), r"^([^/]+)_tripdata", 1)
 
 
 def literal_month_bounds(year: int, month: int) -> tuple[Column, Column]:

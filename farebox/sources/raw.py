@@ -186,8 +186,7 @@ def conform_types(df: DataFrame, spec: ServiceSpec) -> DataFrame:
 
 def in_file_window(ts: str = "pickup_datetime") -> Column:
     """True when the pickup lies inside its own file's month (per-row file month)."""
-    y, m = X.file_month_parts(SOURCE_FILE)
-    return X.in_month_window(ts, y, m)
+    return X.in_file_month(ts, SOURCE_FILE)
 
 
 def filter_month_window(df: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
