@@ -38,7 +38,6 @@ from farebox.functions.services import SERVICES, TRIP_KEY_REPORT_ORDER, service_
 from farebox.operators.staging import align_service_schema, stage_service, staged_union
 from farebox.plans import refresh
 from farebox.plans.layout import Landing, Warehouse
-from farebox.session import remove_own_folder
 from farebox.sources import commits, tables
 from farebox.sources import raw as rawsrc
 
@@ -106,12 +105,11 @@ def start_silver_ingest(spark: SparkSession, landing_dir: str, warehouse: Wareho
         name = f"stream-{stream}-{batch_id}"
         if commits.was_committed(spark, target, name):
             return
-        rows, staged = tables.stage(spark, rawsrc.silver_of_layouts(layouts, service_spec(service)), "landed")
-        months = [r.asDict() for r in rows.select("year", "month").distinct().collect()]
+        rows = rawsrc.silver_of_layouts(layouts, service_spec(service))
+        months = [r.asDict() for r in rows.select("year", "month").distinct().collect()]  # reads two columns only
         stored = tables.read_current(spark, target, months)
         whole = rows if stored is None else stored.unionByName(rows, allowMissingColumns=True)
         tables.write_month_partition(whole, target, name=name)
-        remove_own_folder(spark, staged)
 
     return _start_file_job(landed_files(spark, landing_dir, files_per_trigger), checkpoint, join_silver)
 
